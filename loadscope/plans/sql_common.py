@@ -54,7 +54,7 @@ HOUR_LIST_SQL = ", ".join(f"h{h:02d}" for h in range(24))
 TOTAL_SQL = " + ".join(f"h{h:02d}" for h in range(24))
 
 
-def peak_label_sql(values: str, k: int) -> str:
+def peak_label_sql(values: str, k: int | str) -> str:
     """floor(peak hour x k / 24), earliest peak on ties, for a DuckDB list expression."""
     return f"CAST(floor((list_position({values}, list_max({values})) - 1) * {k} / 24) AS INTEGER)"
 

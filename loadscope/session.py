@@ -53,9 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint root for one run of one job."""
+    """A fresh, not yet existing path under the shared checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
-    path = f"{root}/loadscope/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    parent = f"{root}/loadscope/{purpose}"
+    if "://" not in parent or parent.startswith("file:"):
+        os.makedirs(parent.replace("file:", ""), exist_ok=True)
+    return f"{parent}/{uuid.uuid4().hex}"
