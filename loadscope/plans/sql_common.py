@@ -15,7 +15,7 @@ latest AS (
   SELECT meter_id, time, max(received_at) AS received_at
   FROM meter_readings GROUP BY meter_id, time
 ),
-cur AS (
+cur AS MATERIALIZED (
   SELECT DISTINCT r.meter_id, trim(r.postalcode, {TRIM_CHARS_SQL}) AS postalcode, r.time,
          CASE WHEN isnan(r.consumption) THEN NULL ELSE r.consumption END AS consumption,
          r.sector, r.received_at
@@ -104,7 +104,7 @@ complete AS (
   WHERE a.consumption IS NOT NULL AND w.airtemperature IS NOT NULL AND w.relativehumidity IS NOT NULL
     AND w.windspeed IS NOT NULL AND p.population IS NOT NULL
 ),
-series AS (
+series AS MATERIALIZED (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY postalcode ORDER BY hour) AS rn,
            least(count(*) OVER (PARTITION BY postalcode), 1000) AS n
