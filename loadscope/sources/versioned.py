@@ -1,0 +1,63 @@
+"""Copy-on-write Parquet tables for small upserted results.
+
+Aggregated tables (hourly or daily totals per area) are small next to the
+readings they summarise. Each upsert writes the merged table as a new version
+folder ``<root>/version=<n>`` and marks it complete with Spark's ``_SUCCESS``
+file; readers take the highest complete version. A replayed write of version
+``n`` overwrites the same folder, so a retried micro-batch is idempotent, and
+a reader never sees a half-written version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write finished, ascending."""
+    fs, path, jvm = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, root: str, upto: int | None = None) -> int | None:
+    """Highest complete version, optionally no higher than ``upto``."""
+    versions = [v for v in complete_versions(spark, root) if upto is None or v <= upto]
+    return versions[-1] if versions else None
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={version}"
+
+
+def read_version(spark: SparkSession, root: str, version: int | None = None, schema=None) -> DataFrame | None:
+    """The given version, or the latest complete one; None when the table has none."""
+    v = latest_version(spark, root) if version is None else version
+    if v is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version_path(root, v))
+
+
+def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as version ``version`` (replacing an incomplete or replayed attempt)."""
+    path = version_path(root, version)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
