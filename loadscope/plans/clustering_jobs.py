@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from loadscope.functions.profile import HOUR_COLS, SHARE_COLS
 from loadscope.operators import clustering as CL
@@ -256,3 +257,18 @@ CLUSTER_TRANSITIONS_SQL = with_ctes(
 FROM lab a JOIN lab b ON a.postalcode = b.postalcode AND b.date = a.date + INTERVAL 1 DAY
 GROUP BY 1, 2, 3""",
 )
+
+
+CLUSTER_TABLE_CSV = StructType(
+    [StructField("postalcode", StringType()), StructField("date", DateType())]
+    + [StructField(h, DoubleType()) for h in HOUR_COLS]
+    + [StructField("cluster", IntegerType())]
+)
+
+
+def export_cluster_table(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    """Write the labelled area-day table (keys, h00..h23, cluster) as headed CSV and read it back typed."""
+    from loadscope.sources.csv_io import read_headed_csv, write_headed_csv
+
+    write_headed_csv(table.select("postalcode", "date", *HOUR_COLS, F.col("cluster").cast("int")), path)
+    return read_headed_csv(spark, path, CLUSTER_TABLE_CSV)
