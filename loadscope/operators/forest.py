@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadscope.operators.grouped import spread_by_hash, training_partitions
+
 TREE_SCHEMA = (
     "postalcode string, tree int, depth int, feature array<int>, threshold array<double>, "
     "left array<int>, right array<int>, value array<array<double>>"
@@ -156,6 +158,7 @@ def train_forests(
     trainer = forest_trainer(features, "class_index", n_trees, blocks, seed, max_features)
     # Each row is copied once per block of trees, so an area's trees grow in parallel tasks.
     spread = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    spread = spread_by_hash(spread, ["postalcode", "block"], training_partitions(rows, per_core=4))
     return spread.groupBy("postalcode", "block").applyInPandas(trainer, TREE_SCHEMA)
 
 

@@ -134,19 +134,27 @@ class LoadShapes:
 
 
 def find_load_shapes(
-    spark: SparkSession, folder: str, ks: list[int] = K_RANGE, seed: int = 42, write_csv: bool = True
+    spark: SparkSession,
+    folder: str,
+    ks: list[int] = K_RANGE,
+    seed: int = 42,
+    write_csv: bool = True,
+    profile: DataFrame | None = None,
 ) -> LoadShapes:
     """Label every area-day with a k-means cluster, k chosen by exact silhouette.
 
     Fits k-means for each k on the checkpointed share vectors, scores all
     labellings in one blocked silhouette pass, keeps the best k (smallest on
     ties), and writes the cluster table as headed CSV under the run folder.
+    A caller that already holds the area-day profile (``h00..h23`` per area-day)
+    passes it as ``profile``, so the readings are not deduplicated twice.
     """
     from loadscope.sources.csv_io import write_headed_csv
 
     checkpoint_root(spark)
-    current = R.current_readings(meter_readings(spark, folder))
-    profile = R.area_day_profile(current).checkpoint()
+    if profile is None:
+        profile = R.area_day_profile(R.current_readings(meter_readings(spark, folder))).checkpoint()
+    profile = profile.select("postalcode", "date", *HOUR_COLS)
     shares = R.profile_shares(profile).where(F.col("total") != 0).drop("total").checkpoint()
     labelled = shares
     for k in ks:

@@ -29,7 +29,7 @@ from loadscope.operators.context import listed_codes
 from loadscope.operators.features import DAY_FEATURES, day_feature_table
 from loadscope.operators.forest import score_forests, train_forests
 from loadscope.plans.clustering_jobs import find_load_shapes
-from loadscope.session import run_folder
+from loadscope.session import checkpoint_root, run_folder
 from loadscope.sources.tables import meter_readings, postal_codes, socio_economic, weather_obs
 
 N_TREES = 200
@@ -54,9 +54,11 @@ class DayTables:
 
 def day_tables(spark: SparkSession, folder: str) -> DayTables:
     """Labelled and all feature-complete day rows of the listed areas."""
-    shapes = find_load_shapes(spark, folder, write_csv=False)
+    checkpoint_root(spark)
+    # One pass over the readings feeds both the clustering and the day features.
+    profile = R.area_day_profile(R.current_readings(meter_readings(spark, folder)), with_daily_total=True).checkpoint()
+    shapes = find_load_shapes(spark, folder, write_csv=False, profile=profile)
     labels = shapes.table.where(F.col("cluster").isNotNull()).select("postalcode", "date", "cluster")
-    profile = R.area_day_profile(R.current_readings(meter_readings(spark, folder)), with_daily_total=True)
     weather, socio, codes = weather_obs(spark, folder), socio_economic(spark, folder), postal_codes(spark, folder)
     labelled = _complete(_listed(day_feature_table(profile, weather, socio, labels), codes))
     every_day = profile.select("postalcode", "date", F.lit(None).cast("int").alias("cluster"))
