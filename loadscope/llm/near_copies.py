@@ -9,10 +9,11 @@ words (or null) is linked with nothing.
 2. A node's signature has 160 minima. Nodes that agree on a band of five
    become candidates. A pair at exactly 0.75 shares none of the 32 bands with a
    probability of 2e-4, a pair at 0.8 with 3e-6.
-3. In each bucket every node is first compared with the bucket's least node only,
-   which links large groups of copies at a cost in proportion to their size.
-   After that, nodes of a bucket that still belong to different components are
-   compared with each other, so no link is lost.
+3. A few times over, each bucket draws one of its nodes as hub, and nodes are
+   compared with hubs of other components only. That joins large groups of
+   copies at a cost in proportion to their size. After that, nodes of a bucket
+   that still belong to different components are all compared with each other,
+   so no link between components is lost.
 4. Signatures are compared in batches of 32 minima. A pair is dropped as soon as
    the posterior probability of a similarity of 0.75 falls below one in a million.
 5. Surviving pairs are confirmed on their full sets.
@@ -41,6 +42,10 @@ BANDS, ROWS = 32, 5
 #: Links need 100 * common shingles >= PERCENT * all shingles of both.
 PERCENT = 75
 BATCH, MISS = 32, 1e-6
+#: How often hubs are drawn before the nodes left apart are compared with each other.
+TURNS = 4
+#: Up to this many nodes, a bucket's pairs are compared one by one; beyond, in blocks of at most so many nodes and shingles.
+SMALL, BLOCK, BLOCK_SHINGLES = 32, 1024, 1 << 20
 
 _SIZE = BANDS * ROWS
 _DRAWS = np.random.Generator(np.random.PCG64(7))
@@ -124,7 +129,7 @@ def least_matches(compared: int) -> int:
     return n
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """The links (a, b) among candidate pairs: pruned on signatures, then confirmed on full sets."""
     needs = [(end, least_matches(end)) for end in range(BATCH, _SIZE + 1, BATCH)]
 
@@ -150,16 +155,20 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
         first = pairs.join(table.select(F.col("node").alias("b"), F.col(value).alias("of_b")), "b")
         return first.join(table.select(F.col("node").alias("a"), F.col(value).alias("of_a")), "a").select("a", "b", "of_a", "of_b")
 
+    close = saved(with_both(pairs, nodes, "signature").mapInArrow(prune, "a long, b long"), "near-survivors")
+    return saved(with_both(close, sets, "shingles").mapInArrow(verify, "a long, b long").distinct(), "near-links")
+
+
+def candidate_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """``node`` and ``shingles``, the full set, for every node that shares a bucket with another."""
+
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in shingle_sets(batch.column(1))], pa.binary())], ["key", "shingles"])
 
-    close = saved(with_both(pairs, nodes, "signature").mapInArrow(prune, "a long, b long"), "near-survivors")
-    ends = close.select(F.col("a").alias("node")).unionByName(close.select(F.col("b").alias("node"))).distinct()
-    wanted = saved(nodes.select("node", "key").join(ends, "node"), "near-wanted")
+    wanted = saved(nodes.select("node", "key").join(members.select("node").distinct(), "node"), "near-wanted")
     chosen = mark_possible(texts.select("key", "text"), "key", key_filter(wanted, F.col("key")), "_wanted").where("_wanted").drop("_wanted")
-    sets = saved(chosen.mapInArrow(full_sets, "key long, shingles binary").join(wanted, "key").select("node", "shingles"), "near-sets")
-    return saved(with_both(close, sets, "shingles").mapInArrow(verify, "a long, b long").distinct(), "near-links")
+    return saved(chosen.mapInArrow(full_sets, "key long, shingles binary").join(wanted, "key").select("node", "shingles").dropDuplicates(["node"]), "near-sets")
 
 
 def similar_size(a: str, b: str) -> F.Column:
@@ -167,6 +176,59 @@ def similar_size(a: str, b: str) -> F.Column:
     return 100 * F.least(F.col(a), F.col(b)) >= PERCENT * F.greatest(F.col(a), F.col(b))
 
 
+def with_components(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``bucket``, ``node``, ``size`` and ``component``, which is the node itself until it has links."""
+    if groups is None:
+        return members.withColumn("component", F.col("node"))
+    return members.join(groups, "node", "left").select("bucket", "node", "size", F.coalesce("component", "node").alias("component"))
+
+
+def hub_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a node and a random hub of its buckets, at most four for each node, if their components differ."""
+    hubs = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "size", "component")).alias("hub"))
+    met = members.join(hubs, "bucket").withColumn("hub_size", F.col("hub.size")).where((F.col("component") != F.col("hub.component")) & similar_size("size", "hub_size"))
+    chosen = met.groupBy("node", F.col("bucket").bitwiseAND(F.lit(3))).agg(F.min("hub").alias("hub"))
+    return chosen.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+
+
+def linked_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join what belongs together in large buckets, from the exact similarity of all their nodes.
+
+    A bucket is dealt into blocks of bounded size, and each task compares two
+    blocks by matrix products. Of each group that it finds linked, it returns one
+    row per node, so the result grows with the nodes and not with their pairs.
+    """
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("total") / BLOCK_SHINGLES)).cast("int")
+    dealt = members.select("bucket", "node", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("bucket", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_numpy()
+        found = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
+        sizes = np.array([len(x) for x in found])
+        _, columns, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        rows, shared = np.repeat(np.arange(len(found)), sizes), counts[columns] > 1
+        rows, columns = rows[shared], columns[shared]
+        order = np.argsort(columns, kind="stable")
+        rows, columns = rows[order], np.unique(columns[order], return_inverse=True)[1]
+        common = np.zeros((len(found), len(found)), np.float32)
+        for at in range(0, int(columns.max(initial=-1)) + 1, 2048):
+            low, high = np.searchsorted(columns, [at, at + 2048])
+            part = np.zeros((len(found), 2048), np.float32)
+            part[rows[low:high], columns[low:high] - at] = 1
+            common += part @ part.T
+        linked = 100 * common >= PERCENT * (sizes[:, None] + sizes - common)
+        np.fill_diagonal(linked, True)
+        least, before = np.arange(len(found)), None
+        while before is None or (least != before).any():
+            before, least = least, np.where(linked, least, len(found)).min(axis=1)
+        moved = least != np.arange(len(found))
+        return pa.table({"a": nodes[least[moved]], "b": nodes[moved]})
+
+    return saved(dealt.join(sets, "node").groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct(), "near-blocks")
+
+
 def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: id, ``key`` (row hash), ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -178,20 +240,21 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     nodes = saved(rows.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "near-nodes")
 
     bands = band_rows(nodes)
-    shared = saved(bands.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("node", "size")).alias("hub")).where("n > 1").drop("n"), "near-buckets")
+    shared = bands.groupBy("bucket").count().where("count > 1")
     possible = mark_possible(bands, "bucket", key_filter(shared, F.col("bucket")), "_shared").where("_shared")
-    members = saved(possible.join(shared, "bucket").select("bucket", "node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")).where("node <> hub"), "near-members")
-
-    stars = members.where(similar_size("size", "hub_size")).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = confirmed(stars, nodes, texts)
-    groups = saved(components(links), "near-groups")
-
-    grouped = members.select("bucket", "node", "size").join(groups, "node", "left").select("bucket", "node", "size", F.coalesce("component", "node").alias("component"))
-    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    apart = saved(grouped.join(mixed, "bucket"), "near-apart")
-    other = apart.toDF("bucket", "b", "size_b", "component_b")
-    across = apart.withColumnRenamed("node", "a").join(other, "bucket").where((F.col("component") < F.col("component_b")) & similar_size("size", "size_b")).select("a", "b").distinct()
-    groups = components(links.unionByName(confirmed(across, nodes, texts)))
+    members = saved(possible.select("bucket", "node", "size"), "near-members")
+    sets = candidate_sets(texts, nodes, members)
+
+    links = confirmed(hub_pairs(with_components(members, None), 0), nodes, sets)
+    for turn in range(1, TURNS):
+        links = links.unionByName(confirmed(hub_pairs(with_components(members, components(links)), turn), nodes, sets))
+    apart = with_components(members, components(links))
+    of_bucket = apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("size").alias("total"))
+    apart = saved(apart.join(of_bucket.where("low < high").drop("low", "high"), "bucket"), "near-apart")
+    small = apart.where(F.col("n") <= SMALL).drop("n", "total")
+    other = small.toDF("bucket", "b", "size_b", "component_b")
+    across = small.withColumnRenamed("node", "a").join(other, "bucket").where((F.col("component") < F.col("component_b")) & similar_size("size", "size_b")).select("a", "b").distinct()
+    groups = components(links.unionByName(confirmed(across, nodes, sets)).unionByName(linked_in_blocks(apart.where(F.col("n") > SMALL), sets)))
 
     reached = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = reached.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -171,12 +171,13 @@ def main_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
-    """The input columns with ``html`` replaced by ``text``, the page's main text."""
+    """The input columns with ``html`` replaced by ``text``, the page's main text; another ``text`` column is dropped."""
 
     @F.pandas_udf("string")
     def extracted(column: pd.Series) -> pd.Series:
         return column.map(main_text)
 
+    pages = pages if html == "text" else pages.drop("text")
     return pages.withColumn(html, extracted(F.coalesce(F.col(html), F.lit("")))).withColumnRenamed(html, "text")
 
 

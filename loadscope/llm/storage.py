@@ -22,7 +22,7 @@ _PER_ROW = 15
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table into a new folder of the shared checkpoint directory and read it again."""
     path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
