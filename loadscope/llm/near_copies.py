@@ -9,7 +9,7 @@ words (or null) is linked with nothing.
 2. A node's signature has 160 minima. Nodes that agree on a band of five
    become candidates. A pair at exactly 0.75 shares none of the 32 bands with a
    probability of 2e-4, a pair at 0.8 with 3e-6.
-3. A few times over, each bucket draws one of its nodes as hub, and nodes are
+3. Twice over, each bucket draws one of its nodes as hub, and nodes are
    compared with hubs of other components only. That joins large groups of
    copies at a cost in proportion to their size. After that, nodes of a bucket
    that still belong to different components are all compared with each other,
@@ -43,7 +43,7 @@ BANDS, ROWS = 32, 5
 PERCENT = 75
 BATCH, MISS = 32, 1e-6
 #: How often hubs are drawn before the nodes left apart are compared with each other.
-TURNS = 4
+TURNS = 2
 #: Up to this many nodes, a bucket's pairs are compared one by one; beyond, in blocks of at most so many nodes and shingles.
 SMALL, BLOCK, BLOCK_SHINGLES = 32, 1024, 1 << 20
 
@@ -129,6 +129,11 @@ def least_matches(compared: int) -> int:
     return n
 
 
+def needed(table: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of (nearly) only the given nodes, found without a shuffle, so a join moves no others."""
+    return mark_possible(table, "node", key_filter(nodes, F.col("node")), "_needed").where("_needed").drop("_needed")
+
+
 def confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """The links (a, b) among candidate pairs: pruned on signatures, then confirmed on full sets."""
     needs = [(end, least_matches(end)) for end in range(BATCH, _SIZE + 1, BATCH)]
@@ -152,10 +157,11 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     def with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+        table = needed(table, pairs.select(F.explode(F.array("a", "b")).alias("node")))
         first = pairs.join(table.select(F.col("node").alias("b"), F.col(value).alias("of_b")), "b")
         return first.join(table.select(F.col("node").alias("a"), F.col(value).alias("of_a")), "a").select("a", "b", "of_a", "of_b")
 
-    close = saved(with_both(pairs, nodes, "signature").mapInArrow(prune, "a long, b long"), "near-survivors")
+    close = saved(with_both(saved(pairs, "near-pairs"), nodes, "signature").mapInArrow(prune, "a long, b long"), "near-survivors")
     return saved(with_both(close, sets, "shingles").mapInArrow(verify, "a long, b long").distinct(), "near-links")
 
 
@@ -226,7 +232,7 @@ def linked_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
         moved = least != np.arange(len(found))
         return pa.table({"a": nodes[least[moved]], "b": nodes[moved]})
 
-    return saved(dealt.join(sets, "node").groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct(), "near-blocks")
+    return saved(dealt.join(needed(sets, members), "node").groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct(), "near-blocks")
 
 
 def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
