@@ -77,18 +77,19 @@ def postings(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def anchors(places: DataFrame, counts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The item places whose terms are looked up: the rarest of each window whose terms all stand in the corpus."""
-    known = places.join(counts, "term", "left").fillna(0, ["n"])
+    """The item places whose terms are looked up: in each window, the rarest of the terms that stand in the corpus."""
+    known = places.join(counts, "term")
     starts = F.sequence(F.greatest(F.lit(0), F.col("place") - window + 1), F.greatest(F.lit(0), F.least(F.col("place"), F.col("n_words") - window)))
     windows = known.withColumn("start", F.explode(starts))
     own = Window.partitionBy("item", "start")
-    ranked = windows.withColumn("least", F.min("n").over(own)).withColumn("rank", F.row_number().over(own.orderBy("n", "place")))
-    return ranked.where((F.col("least") > 0) & (F.col("rank") <= ANCHORS)).select("item", "place", "term", "n_words").distinct()
+    ranked = windows.withColumn("rank", F.row_number().over(own.orderBy("n", "place")))
+    return ranked.where(F.col("rank") <= ANCHORS).select("item", "place", "term", "n_words").distinct()
 
 
 def compare(doc: np.ndarray, item: np.ndarray, begin: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Of an item laid over a text from word ``begin``: the text's words inside fully equal windows, and all equal words."""
-    low, high = max(0, -begin), min(len(item), len(doc) - begin)
+    low = max(0, -begin)
+    high = max(low, min(len(item), len(doc) - begin))
     equal = np.zeros(len(item) + 2, np.int8)
     equal[low + 1 : high + 1] = doc[begin + low : begin + high] == item[low:high]
     edges = np.flatnonzero(np.diff(equal))
@@ -127,15 +128,17 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text:
         for batch in batches:
             out = []
             for key, doc, laid in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
-                words, hit, exact, near = doc.values.to_numpy(), [], set(), {}
+                words, hit, exact, close = doc.values.to_numpy(), [], set(), set()
                 for one in laid:
                     item, name, begin = one["words"].values.to_numpy(), one["item_id"].as_py(), one["begin"].as_py()
-                    run, equal = compare(words, item, begin, window)
+                    run, _ = compare(words, item, begin, window)
                     hit.append(run)
                     if len(run):
                         exact.add(name)
-                    near.setdefault((name, len(item)), []).append((begin, equal))
-                close = {name for (name, size), found in near.items() if any(len(np.unique(np.concatenate([e for b, e in found if abs(b - begin) <= SLOP]))) >= NEAR_SHARE * size for begin, _ in found)}
+                    elif name not in close:
+                        around = [compare(words, item, begin + k, window)[1] for k in range(-SLOP, SLOP + 1)]
+                        if len(np.unique(np.concatenate(around))) >= NEAR_SHARE * len(item):
+                            close.add(name)
                 out.append({"key": key.as_py(), "n_hit": len(np.unique(np.concatenate(hit))), "items": sorted(exact - {None}), "near_items": sorted((exact | close) - {None})})
             yield pa.RecordBatch.from_pylist(out, pa.schema([("key", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))]))
 
