@@ -30,6 +30,8 @@ from loadscope.llm.words import hash_spans, in_pieces, mix, text_bytes
 MODEL_FILE = "piece_bpe_32k.model"
 #: Segmentations for each text; how much lower than all others a single byte's piece scores.
 BEST, BYTE_PENALTY = 3, 10.0
+#: Bytes of chunks that are solved together; a group takes about a hundred times as much memory.
+GROUP_CELLS = 400_000
 _BASE, _NONE = np.uint64(0x9E3779B97F4A7C15), -1e18
 _SPACE_MARK = "▁"
 
@@ -105,7 +107,7 @@ class Lattice:
         at = 0
         while at < len(order):
             width = max(12, int(sizes[order[at]] * 1.5))
-            upto = min(int(np.searchsorted(sizes[order], width, "right")), at + max(1, 2_000_000 // width))
+            upto = min(int(np.searchsorted(sizes[order], width, "right")), at + max(1, GROUP_CELLS // width))
             group = order[at:upto]
             scores[group], losses[group], solved = self._group(data, starts[group], sizes[group])
             for k, one in zip(group.tolist(), solved, strict=True):
@@ -254,7 +256,7 @@ def encode(text: Column, vocabulary: Vocabulary, best: int = BEST) -> Column:
     @F.arrow_udf("struct<ids: array<int>, scores: array<double>, changes: array<array<struct<at: int, size: int, ids: array<int>>>>>")
     def encoded(texts: pa.Array) -> pa.Array:
         lattice = _lattice(vocabulary)
-        parts = [encode_batch(lattice, x.column(0), best) for x in in_pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", 2 << 20)]
+        parts = [encode_batch(lattice, x.column(0), best) for x in in_pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", 1 << 20)]
         return pa.concat_arrays(parts) if parts else pa.array([], _ENCODED)
 
     return encoded(F.coalesce(text, F.lit("")))
