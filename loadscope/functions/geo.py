@@ -54,11 +54,12 @@ _RECT, _BETA, _DELTA = _kruger_series(GRS80_INV_F)
 
 
 def utm_central_meridian(srid: Column) -> Column:
-    """Central meridian in degrees of a UTM-north EPSG code; null for any other code."""
+    """Central meridian in degrees of a UTM-north EPSG code; any other code is an error, null stays null."""
     etrs = (srid >= ETRS89_UTM_NORTH_BASE + 1) & (srid <= ETRS89_UTM_NORTH_BASE + 60)
     wgs = (srid >= WGS84_UTM_NORTH_BASE + 1) & (srid <= WGS84_UTM_NORTH_BASE + 60)
     zone = F.when(etrs, srid - ETRS89_UTM_NORTH_BASE).when(wgs, srid - WGS84_UTM_NORTH_BASE)
-    return zone * 6.0 - 183.0
+    unknown = F.raise_error(F.concat(F.lit("unsupported coordinate system: "), srid.cast("string"))).cast("int")
+    return zone.when(srid.isNotNull(), unknown) * 6.0 - 183.0
 
 
 def utm_to_lonlat(x: Column, y: Column, central_meridian_deg: Column | float = -3.0) -> tuple[Column, Column]:

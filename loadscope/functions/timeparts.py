@@ -17,7 +17,7 @@ WRITTEN_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:[
 
 def parse_written_time(text: Column | str) -> Column:
     """Text to ``timestamp_ntz`` keeping the clock time as written; null if unreadable."""
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    t = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\n\r\x0b\x0c"))
     ok = t.rlike(WRITTEN_TIME_PATTERN)
 
     def part(i: int) -> Column:

@@ -77,7 +77,6 @@ def grow_tree(x: np.ndarray, y: np.ndarray, w: np.ndarray, n_classes: int, max_f
         value[node] = (counts / tot).tolist() if tot > 0 else [1.0 / n_classes] * n_classes
         if len(idx) < 2 or np.count_nonzero(counts) <= 1:
             continue
-        parent = tot - (counts**2).sum() / tot
         best = None
         tried = 0
         for f in rng.permutation(x.shape[1]):
@@ -87,7 +86,7 @@ def grow_tree(x: np.ndarray, y: np.ndarray, w: np.ndarray, n_classes: int, max_f
             s = _best_split(x[idx, f], y[idx], w[idx], n_classes)
             if s is not None and (best is None or s[0] < best[0]):
                 best = (s[0], s[1], int(f))
-        if best is None or best[0] >= parent - 1e-12 * max(parent, 1.0):
+        if best is None:  # no feature tells the rows apart
             continue
         _, thr, f = best
         go_left = x[idx, f] <= thr

@@ -61,7 +61,9 @@ def day_tables(spark: SparkSession, folder: str) -> DayTables:
     labels = shapes.table.where(F.col("cluster").isNotNull()).select("postalcode", "date", "cluster")
     weather, socio, codes = weather_obs(spark, folder), socio_economic(spark, folder), postal_codes(spark, folder)
     labelled = _complete(_listed(day_feature_table(profile, weather, socio, labels), codes))
-    every_day = profile.select("postalcode", "date", F.lit(None).cast("int").alias("cluster"))
+    # The day after a day with readings has all features of its own, too.
+    days = profile.select("postalcode", F.explode(F.array("date", F.date_add("date", 1))).alias("date")).distinct()
+    every_day = days.withColumn("cluster", F.lit(None).cast("int"))
     unlabelled = _complete(_listed(day_feature_table(profile, weather, socio, every_day), codes))
     return DayTables(labelled, unlabelled)
 
@@ -69,28 +71,19 @@ def day_tables(spark: SparkSession, folder: str) -> DayTables:
 def split_rows(labelled: DataFrame, seed: int = SEED) -> DataFrame:
     """Day rows with ``is_train``, ``splittable``, z-scored features and class positions.
 
-    An area can be split when every class has at least two rows and both the
-    test and the training part hold at least one row per class.
+    An area can be split when both the test and the training part hold rows. A
+    class with a single day is learned from and not tested.
     """
     flagged = P.stratified_flags(labelled, seed).withColumn("is_train", ~F.col("is_test"))
     area = Window.partitionBy("postalcode")
-    area_class = Window.partitionBy("postalcode", "cluster")
     n = F.count(F.lit(1)).over(area)
     n_test = F.sum(F.col("is_test").cast("int")).over(area)
-    classes_all = F.size(F.collect_set("cluster").over(area))
-    with_counts = flagged.withColumn("_class_rows", F.count(F.lit(1)).over(area_class))
-    splittable = (
-        (F.min("_class_rows").over(area) >= 2)
-        & (n_test >= classes_all)
-        & ((n - n_test) >= classes_all)
-    )
-    scaled = P.standardize_with_train_stats(with_counts.withColumn("splittable", splittable), DAY_FEATURES)
+    scaled = P.standardize_with_train_stats(flagged.withColumn("splittable", (n_test > 0) & (n_test < n)), DAY_FEATURES)
     classes = F.array_sort(F.collect_set(F.when(F.col("is_train"), F.col("cluster"))).over(area))
     return (
         scaled.withColumn("classes", classes)
         .withColumn("class_index", (F.array_position("classes", F.col("cluster")) - 1).cast("int"))
         .withColumn("n_classes", F.size("classes"))
-        .drop("_class_rows")
     )
 
 

@@ -44,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="loadscope-ckpt-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s (not for clusters)", root)
@@ -56,6 +58,6 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing path under the shared checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     parent = f"{root}/loadscope/{purpose}"
-    if "://" not in parent or parent.startswith("file:"):
+    if spark.sparkContext.master.startswith("local") and ("://" not in parent or parent.startswith("file:")):
         os.makedirs(parent.replace("file:", ""), exist_ok=True)
     return f"{parent}/{uuid.uuid4().hex}"
