@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from loadscope.functions.geo import utm_central_meridian
 from loadscope.functions.timeparts import parse_written_time
+from loadscope.operators.readings import current_readings
 from loadscope.plans import forest_jobs
 from loadscope.plans.ingest_jobs import write_current_readings
 from loadscope.session import run_folder
 from loadscope.sources.csv_io import read_headed_csv, write_headed_csv
-from loadscope.sources.tables import METER_READINGS
+from loadscope.sources.tables import METER_READINGS, meter_readings
 
 
 def test_csv_text_comes_back_as_written(spark):
@@ -48,3 +49,10 @@ def test_area_with_a_one_day_class_can_be_split(spark):
     rows = forest_jobs.split_rows(spark.createDataFrame(days, schema)).collect()
     assert all(r.splittable and r.n_classes == 2 for r in rows)
     assert [r.is_train for r in rows if r.cluster == 1] == [True]
+
+
+def test_next_day_follows_the_last_reading(spark, sf0001):
+    """Weather and demographics cover the whole year here, so the next day has all features."""
+    last = current_readings(meter_readings(spark, sf0001)).groupBy("postalcode").agg(F.date_add(F.max(F.to_date("time")), 1).alias("next"))
+    found = forest_jobs.next_day_probabilities(spark, sf0001).groupBy("postalcode", "as_of_date").agg(F.sum("probability").alias("total")).join(last, "postalcode").collect()
+    assert found and all(r.as_of_date == r.next and r.total == pytest.approx(1) for r in found)
