@@ -36,19 +36,21 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(col, F.lit(None).cast("double"))
 
 
-def latest_readings(raw: DataFrame) -> DataFrame:
+def latest_readings(raw: DataFrame, with_sector: bool = False) -> DataFrame:
     """One row per (meter_id, time): the delivery with the latest ``received_at``.
 
     The area is trimmed and NaN consumption becomes null. Rows whose latest
     delivery has no area are kept here (with a null postalcode) so callers can
-    quarantine them; ``current_readings`` drops them.
+    quarantine them; ``current_readings`` drops them. ``sector`` is only read and
+    shuffled on request.
     """
+    sector = ["sector"] if with_sector else []
     latest = (
         raw.repartition("meter_id")
         .groupBy("meter_id", "time")
         .agg(
             F.max_by(
-                F.struct("postalcode", "consumption", "sector", "received_at"), "received_at"
+                F.struct("postalcode", "consumption", *sector, "received_at"), "received_at"
             ).alias("r")
         )
     )
@@ -57,14 +59,14 @@ def latest_readings(raw: DataFrame) -> DataFrame:
         trim_code("r.postalcode").alias("postalcode"),
         "time",
         nan_to_null("r.consumption").alias("consumption"),
-        F.col("r.sector").alias("sector"),
+        *[F.col(f"r.{c}").alias(c) for c in sector],
         F.col("r.received_at").alias("received_at"),
     )
 
 
-def current_readings(raw: DataFrame) -> DataFrame:
-    """Current readings with an area: columns of ``meter_readings``, key (meter_id, time)."""
-    return latest_readings(raw).where(F.col("postalcode").isNotNull())
+def current_readings(raw: DataFrame, with_sector: bool = False) -> DataFrame:
+    """Current readings with an area: columns of ``meter_readings`` (``sector`` on request), key (meter_id, time)."""
+    return latest_readings(raw, with_sector).where(F.col("postalcode").isNotNull())
 
 
 def quarantined_readings(raw: DataFrame) -> DataFrame:

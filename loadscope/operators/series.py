@@ -36,9 +36,11 @@ def number_rows(series: DataFrame, order: str = "hour", name: str = "rn") -> Dat
     return series.withColumn(name, F.row_number().over(w))
 
 
-def first_rows(series: DataFrame, n: int = 1000, keep_number: bool = False) -> DataFrame:
-    """Each area's earliest ``n`` rows by hour (Spark plans this as a per-group limit)."""
-    out = number_rows(series).where(F.col("rn") <= n)
+def first_rows(series: DataFrame, n: int | None = 1000, keep_number: bool = False) -> DataFrame:
+    """Each area's earliest ``n`` rows by hour (Spark plans this as a per-group limit), or all rows if ``n`` is None."""
+    out = number_rows(series)
+    if n is not None:
+        out = out.where(F.col("rn") <= n)
     return out if keep_number else out.drop("rn")
 
 

@@ -104,9 +104,15 @@ FROM profile GROUP BY 1""",
 
 
 def area_slice(spark: SparkSession, folder: str, code: str = "25001") -> DataFrame:
-    """Hourly consumption rows of one area; the filter reaches the scan's row groups after the dedup."""
+    """Hourly consumption rows of one area.
+
+    Only meters that ever reported the area are deduplicated, with all their
+    rows, so a correction that moves a meter to another area still counts.
+    """
     wanted = code.strip(R.WHITESPACE)
-    hourly = R.area_hour_consumption(_current(spark, folder))
+    raw = meter_readings(spark, folder)
+    meters = raw.where(R.trim_code("postalcode") == wanted).select("meter_id").distinct()
+    hourly = R.area_hour_consumption(R.current_readings(raw.join(meters, "meter_id", "left_semi")))
     return hourly.where(F.col("postalcode") == wanted).select("postalcode", "hour", "consumption")
 
 

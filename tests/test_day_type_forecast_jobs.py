@@ -97,3 +97,11 @@ def test_window_counts_golden(spark):
     w, t, tr, v = window_counts(F.col("n"))
     got = [tuple(r) for r in df.select(w, tr, v, t).collect()]
     assert got == [(0, 0, 0, 0), (1, 0, 0, 1), (856, 547, 137, 172)]
+
+
+def test_row_limit_can_be_lifted(spark, sf0001):
+    def rows(limit):
+        return {r.postalcode: r.n for r in fj.model_series(spark, sf0001, limit).groupBy("postalcode").agg(F.count("*").alias("n")).collect()}
+
+    every = rows(None)
+    assert max(every.values()) > 100 and rows(100) == {area: min(n, 100) for area, n in every.items()}
