@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadscope.llm.words import hash_spans, in_pieces, mix, text_bytes
 
@@ -214,6 +216,7 @@ def gather(first: np.ndarray, which: np.ndarray) -> np.ndarray:
     return np.repeat(first[:-1][which] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+ENCODED = "struct<ids: array<int>, scores: array<double>, changes: array<array<struct<at: int, size: int, ids: array<int>>>>>"
 _ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("scores", pa.list_(pa.float64())), ("changes", pa.list_(pa.list_(pa.struct([("at", pa.int32()), ("size", pa.int32()), ("ids", pa.list_(pa.int32()))]))))])
 
 
@@ -253,7 +256,7 @@ def encode(text: Column, vocabulary: Vocabulary, best: int = BEST) -> Column:
     place ``at`` are replaced by which ``ids``.
     """
 
-    @F.arrow_udf("struct<ids: array<int>, scores: array<double>, changes: array<array<struct<at: int, size: int, ids: array<int>>>>>")
+    @F.arrow_udf(ENCODED)
     def encoded(texts: pa.Array) -> pa.Array:
         lattice = _lattice(vocabulary)
         parts = [encode_batch(lattice, x.column(0), best) for x in in_pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", 1 << 20)]
@@ -300,7 +303,18 @@ def encode_documents(docs: DataFrame, model: str | None = None, text: str = "tex
     that the environment variable ``TOKENIZER_DIR`` names.
     """
     vocabulary = read_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    return docs.withColumn("encoded", encode(F.col(text), vocabulary))
+    kept = [k for k, name in enumerate(docs.columns) if name.lower() != "encoded"]
+    schema = StructType([*(docs.schema[k] for k in kept), *StructType.fromDDL(f"encoded {ENCODED}")])
+    names = schema.names
+
+    # Results leave a task piece by piece; a column function would hold those of a whole batch.
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = _lattice(vocabulary)
+        for batch in in_pieces(batches, text):
+            found = encode_batch(lattice, batch.column(batch.schema.get_field_index(text)), BEST)
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), found], names)
+
+    return docs.mapInArrow(encoded, schema)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
