@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadscope.llm.storage import bound_batches
 from loadscope.llm.words import hash_spans, in_pieces, mix, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -302,6 +303,7 @@ def encode_documents(docs: DataFrame, model: str | None = None, text: str = "tex
     ``model`` is a SentencePiece model file; by default the one in the folder
     that the environment variable ``TOKENIZER_DIR`` names.
     """
+    bound_batches(docs.sparkSession)
     vocabulary = read_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     kept = [k for k, name in enumerate(docs.columns) if name.lower() != "encoded"]
     schema = StructType([*(docs.schema[k] for k in kept), *StructType.fromDDL(f"encoded {ENCODED}")])
@@ -319,6 +321,7 @@ def encode_documents(docs: DataFrame, model: str | None = None, text: str = "tex
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids, the scores of its best segmentations, and whether the ids decode to its text."""
+    bound_batches(spark)
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").withColumn("encoded", encode(F.col("text"), vocabulary))
     same = decode(F.col("encoded.ids"), vocabulary) == F.coalesce("text", F.lit(""))

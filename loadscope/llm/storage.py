@@ -9,7 +9,7 @@ lets more rows through to the exact join behind it, never fewer.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope.session import run_folder
@@ -17,10 +17,23 @@ from loadscope.session import run_folder
 #: 2^25 bits are 4 MB.
 FILTER_BITS = 25
 _PER_ROW = 15
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand rows to Python in batches of ``BATCH_BYTES``; a size that the session sets itself stays.
+
+    By default a batch ends after 10,000 rows, whatever their size, and texts or
+    sets of shingles then take hundreds of megabytes in each task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table into a new folder of the shared checkpoint directory and read it again."""
+    bound_batches(df.sparkSession)
     path = run_folder(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
