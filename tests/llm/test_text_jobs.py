@@ -129,6 +129,15 @@ def test_class_model_base_scores_and_perplexity(spark):
     assert found and sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_class_model_learns_the_class_of_every_word(spark):
+    left, right = ([f"{side}{k}word" for k in range(1500)] for side in "lr")
+    texts = [" ".join(w for k in range(20) for w in (left[(n * 20 + k * step) % 1500], right[(n * 7 + k * step * 3) % 1500])) for step in (1, 11, 17) for n in range(150)]
+    asked = [" ".join(w for k in range(0, 1500, 2) for w in (left[k], other[k + 1])) for other in (right, left)]
+    docs = spark.createDataFrame([*enumerate(texts), *((-k, text) for k, text in enumerate(asked, 1))], "doc_id long, text string")
+    found = {r.doc_id: r.score - r.base_score for r in class_model.score_texts(docs, docs.doc_id >= 0).where("doc_id < 0").collect()}
+    assert found[-1] > 0 > found[-2] + 1500 * 0.5
+
+
 def test_language_and_quality_on_labelled_documents(spark):
     folder = os.path.join(data_root(), "sf0.01")
     table = spark.read.parquet(f"{folder}/documents.parquet")
