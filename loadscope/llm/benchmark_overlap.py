@@ -5,7 +5,12 @@ rarest terms on: each window of an item (ten consecutive words, or the whole
 item if it is shorter) is found by its two rarest terms, counted over the whole
 corpus. A posting's position less the term's place in the item gives the place
 where the item would begin; texts in which two lists agree on that place are
-compared word by word. Frequent terms therefore never need a posting list.
+compared word by word.
+
+A proximity match may lack any of an item's words, and inserted words shift the
+place. So many of the item's rarest terms are looked up for it that some must
+stand in each match, and these only need to agree within ``SLOP`` words. The most
+frequent terms of an item never need a posting list.
 
 Words are runs of characters that are not ASCII separators or punctuation, with
 A-Z lower-cased. A null or empty text has no words and is never hit. Repeated
@@ -18,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadscope.llm.storage import filter_array, key_filter, possible, saved, without
@@ -29,6 +34,8 @@ WINDOW = 10
 ANCHORS = 2
 #: Words that may be inserted or missing inside a proximity match, and the share of an item's words it needs.
 SLOP, NEAR_SHARE = 5, 0.5
+#: Looked-up terms that a text must hold to be compared for a proximity match.
+NEAR_ANCHORS = 3
 
 
 def item_words(items: DataFrame) -> DataFrame:
@@ -77,32 +84,48 @@ def postings(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def anchors(places: DataFrame, counts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The item places whose terms are looked up: in each window, the rarest of the terms that stand in the corpus."""
+    """The item places whose terms are looked up, of those that stand in the corpus: the rarest in each window (``exact``), and the rarest of which each proximity match holds some."""
     known = places.join(counts, "term")
     starts = F.sequence(F.greatest(F.lit(0), F.col("place") - window + 1), F.greatest(F.lit(0), F.least(F.col("place"), F.col("n_words") - window)))
     windows = known.withColumn("start", F.explode(starts))
     own = Window.partitionBy("item", "start")
     ranked = windows.withColumn("rank", F.row_number().over(own.orderBy("n", "place")))
-    return ranked.where(F.col("rank") <= ANCHORS).select("item", "place", "term", "n_words").distinct()
+    exact = ranked.where(F.col("rank") <= ANCHORS).select("item", "place", "term", "n_words", F.lit(True).alias("exact"))
+    whole = Window.partitionBy("item")
+    ranked = known.withColumn("rank", F.row_number().over(whole.orderBy("n", "place"))).withColumn("known", F.count("*").over(whole))
+    least = near_words(F.col("n_words"))
+    close = ranked.where(F.col("rank") <= F.col("known") - least + F.least(least, F.lit(NEAR_ANCHORS))).select("item", "place", "term", "n_words", F.lit(False).alias("exact"))
+    return exact.unionByName(close).groupBy("item", "place", "term", "n_words").agg(F.max("exact").alias("exact"))
+
+
+def near_words(n_words: Column) -> Column:
+    """How many of an item's words a proximity match needs: its share, but two at least if there are two."""
+    return F.greatest(F.ceil(n_words * NEAR_SHARE), F.least(n_words, F.lit(2))).cast("int")
+
+
+def near_places(doc: np.ndarray, item: np.ndarray, begin: int) -> int:
+    """How many of an item's words stand in a text where they would if it began within ``SLOP`` words of ``begin``."""
+    at = np.arange(begin - SLOP, begin + SLOP + 1)[:, None] + np.arange(len(item))
+    return int(((doc[np.clip(at, 0, len(doc) - 1)] == item) & (at >= 0) & (at < len(doc))).any(axis=0).sum())
 
 
-def compare(doc: np.ndarray, item: np.ndarray, begin: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of an item laid over a text from word ``begin``: the text's words inside fully equal windows, and all equal words."""
+def compare(doc: np.ndarray, item: np.ndarray, begin: int, window: int) -> np.ndarray:
+    """The words of a text inside fully equal windows of an item laid over it from word ``begin``."""
     low = max(0, -begin)
     high = max(low, min(len(item), len(doc) - begin))
     equal = np.zeros(len(item) + 2, np.int8)
     equal[low + 1 : high + 1] = doc[begin + low : begin + high] == item[low:high]
     edges = np.flatnonzero(np.diff(equal))
     runs = [np.arange(a, b) for a, b in zip(edges[::2], edges[1::2], strict=True) if b - a >= min(window, len(item))]
-    return (np.concatenate(runs) if runs else np.zeros(0, np.int64)) + begin, np.flatnonzero(equal[1:-1])
+    return (np.concatenate(runs) if runs else np.zeros(0, np.int64)) + begin
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """One row per input row: id, ``key``, ``n_words``, ``n_hit``, ``items`` and ``near_items`` (sorted lists of item ids).
 
     ``items`` have a window in the text; ``near_items`` also count proximity
-    matches: at least half of the item's words in order, with at most ``SLOP``
-    words inserted or left out in between.
+    matches: at least half of the item's words (two at least, if it has two) in
+    order, with at most ``SLOP`` words inserted or left out in between.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text).alias("key"), F.col(text).alias("text"))
     texts = rows.select("key", "text")
@@ -111,8 +134,11 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text:
     index = saved(postings(texts, looked_up.select("term")), "benchmark-postings")
 
     lists = index.where("term IS NOT NULL").select("key", "term", F.col("place").alias("at")).join(looked_up, "term")
-    begins = lists.groupBy("key", "item", (F.col("at") - F.col("place")).alias("begin")).agg(F.min("place").alias("low"), F.max("place").alias("high"), F.first("n_words").alias("n_words"))
-    begins = begins.where((F.col("low") < F.col("high")) | (F.col("n_words") == 1)).select("key", "item", "begin")
+    exact = F.when(F.col("exact"), F.col("place"))
+    begins = lists.groupBy("key", "item", "n_words", (F.col("at") - F.col("place")).alias("begin")).agg(F.min(exact).alias("low"), F.max(exact).alias("high"), F.count("*").alias("n"))
+    around = Window.partitionBy("key", "item").orderBy("begin").rangeBetween(-SLOP, SLOP)
+    enough = F.sum("n").over(around) >= F.least(near_words(F.col("n_words")), F.lit(NEAR_ANCHORS))
+    begins = begins.withColumn("enough", enough).where(F.col("enough") | (F.col("low") < F.col("high"))).select("key", "item", "begin")
     wordings = places.groupBy("item", "item_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda x: x["term"]).alias("words"))
     overlays = saved(begins.join(wordings, "item").groupBy("key").agg(F.collect_list(F.struct("item_id", "begin", "words")).alias("overlays")), "benchmark-overlays")
     candidates = texts.sparkSession.sparkContext.broadcast(filter_array(key_filter(overlays, F.col("key"))))
@@ -131,14 +157,12 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text:
                 words, hit, exact, close = doc.values.to_numpy(), [], set(), set()
                 for one in laid:
                     item, name, begin = one["words"].values.to_numpy(), one["item_id"].as_py(), one["begin"].as_py()
-                    run, _ = compare(words, item, begin, window)
+                    run = compare(words, item, begin, window)
                     hit.append(run)
                     if len(run):
                         exact.add(name)
-                    elif name not in close:
-                        around = [compare(words, item, begin + k, window)[1] for k in range(-SLOP, SLOP + 1)]
-                        if len(np.unique(np.concatenate(around))) >= NEAR_SHARE * len(item):
-                            close.add(name)
+                    elif name not in close and near_places(words, item, begin) >= max(NEAR_SHARE * len(item), min(len(item), 2)):
+                        close.add(name)
                 out.append({"key": key.as_py(), "n_hit": len(np.unique(np.concatenate(hit))), "items": sorted(exact - {None}), "near_items": sorted((exact | close) - {None})})
             yield pa.RecordBatch.from_pylist(out, pa.schema([("key", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))]))
 

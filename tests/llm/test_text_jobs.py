@@ -68,6 +68,16 @@ def test_benchmark_overlap(spark, docs):
     assert benchmark_overlap.drop_contaminated(docs.where("doc_id IS NOT NULL"), items).count() == 7
 
 
+def test_benchmark_proximity_when_rare_words_move_or_change(spark):
+    item = WORDS[:14]  # all but the words at 5 and 8 are frequent
+    frequent = " ".join(w for k, w in enumerate(item[::-1]) if k not in (5, 8))
+    texts = [item[:7] + ["inserted"] + item[7:], item[:5] + ["replaced"] + item[6:], item[:8] + ["replaced"] + item[9:], item[:6]]
+    docs = spark.createDataFrame([*((k, " ".join(t)) for k, t in enumerate(texts)), *((k, frequent) for k in range(10, 30))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r["items"], r.near_items) for r in benchmark_overlap.find_items(docs, items).where("doc_id < 10").collect()}
+    assert found == {0: ([], ["1"]), 1: ([], ["1"]), 2: ([], ["1"]), 3: ([], [])}
+
+
 def test_license_templates(spark):
     texts = ["Licensed under the Apache License, Version 2.0.", "licensed under the apache license", "Copyright 2020 A. Person. All rights reserved", "CC BY-NC and CC BY"]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate([*texts, None])], "doc_id long, text string")
