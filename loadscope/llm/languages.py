@@ -134,7 +134,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
             rows, sizes = words.text, words.ends - words.starts
             weights = np.bincount(rows * len(names) + path, sizes, len(batch) * len(names)).reshape(len(batch), len(names))
             for row in np.flatnonzero(weights.any(axis=1)):
-                if words.first[row + 1] - words.first[row] < 50 and not any(map(str.isalpha, batch.column(1)[row].as_py())):
+                if not any(map(str.isalpha, batch.column(1)[row].as_py())):  # ends at the first letter
                     weights[row] = 0  # symbols outside ASCII only
             totals = weights.sum(axis=1)
             chosen = np.where(totals > 0, weights.argmax(axis=1), len(names) - 1)

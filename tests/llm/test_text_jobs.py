@@ -148,6 +148,14 @@ def test_class_model_learns_the_class_of_every_word(spark):
     assert found[-1] > 0 > found[-2] + 1500 * 0.5
 
 
+def test_texts_without_letters_have_no_language(spark):
+    texts = ["– " * 60, "–" * 60, "│ • 12 " * 500, "– " * 60 + "word"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    model = languages.LanguageModel(languages.count_features(spark.createDataFrame([("en", "some words of a text"), ("de", "einige Wörter")], "lang string, text string")))
+    found = {r.doc_id: (r.lang_pred, r.score) for r in languages.label_languages(docs, model).collect()}
+    assert [found[k] for k in range(3)] == [("und", 0.0)] * 3 and found[3][0] != "und"
+
+
 def test_language_and_quality_on_labelled_documents(spark):
     folder = os.path.join(data_root(), "sf0.01")
     table = spark.read.parquet(f"{folder}/documents.parquet")
