@@ -2,7 +2,8 @@
 
 A page is read into a tree of block elements. What is never article text
 (scripts, menus, headers, footers, sidebars, forms, notices, adverts, reader
-comments) is cut off by element and by class, id or role. Each remaining node
+comments) is cut off by element and by class, id or role, unless it encloses the
+page's main part: such wrappers are plain blocks. Each remaining node
 gets its characters per tag, lowered by the share of characters inside links.
 The node whose children's densities have the largest sum holds the article. The
 lowest density on its way up to the body is the threshold for blocks outside it.
@@ -41,6 +42,8 @@ NOISE = set(
     " sidebar aside nav navbar navigation menu breadcrumb breadcrumbs header footer masthead comment comments reply replies disqus discussion related recommended"
     " share sharing social popup modal overlay widget toolbar pagination pager search login complementary contentinfo alert".split()
 )
+#: Of these, words that mark what readers wrote; it can be longer than the article.
+READERS = set("comment comments reply replies disqus discussion".split())
 #: A start of the first closes an open element of the second.
 CLOSES = {x: {"p"} for x in BLOCKS} | {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 #: Elements that an end tag or such a start can't reach across.
@@ -50,22 +53,53 @@ FENCES = {"ul", "ol", "table", "article", "main", "section", "div", "body", "blo
 class Node:
     """A block element: its place in the tree, its pieces of text and its counts."""
 
-    __slots__ = ("anchors", "chars", "children", "links", "name", "parent", "pieces", "tags")
+    __slots__ = ("anchors", "chars", "children", "links", "name", "noisy", "parent", "pieces", "readers", "tags")
 
-    def __init__(self, name: str, parent: Node | None) -> None:
+    def __init__(self, name: str, parent: Node | None, noisy: bool = False, readers: bool = False) -> None:
+        self.noisy, self.readers = noisy, readers
         self.name, self.parent, self.children = name, parent, []
         self.pieces: list = []  # strings and child nodes in page order
         self.chars = self.links = self.tags = self.anchors = 0
 
 
+def in_order(root: Node) -> list[Node]:
+    """All nodes, parents before their children."""
+    order = [root]
+    for node in order:
+        order += node.children
+    return order
+
+
+def cut_noise(root: Node) -> None:
+    """Remove noisy nodes, except those around the largest article or main element or most of the page's text outside links."""
+    order = in_order(root)
+    whole = {id(x): x.chars - x.links for x in order}
+    plain = dict(whole)  # without what is cut
+    for node in reversed(order[1:]):
+        whole[id(node.parent)] += whole[id(node)]
+    around = set()
+    for name in ("article", "main"):
+        node = max((x for x in order if x.name == name and not x.noisy and whole[id(x)]), key=lambda x: whole[id(x)], default=None)
+        while node:
+            around.add(id(node))
+            node = node.parent
+    for node in reversed(order):
+        if any(x.noisy for x in node.children):
+            node.children = [x for x in node.children if not x.noisy]
+            node.pieces = [x for x in node.pieces if isinstance(x, str) or not x.noisy]
+        plain[id(node)] += sum(plain[id(x)] for x in node.children)
+        if id(node) in around or 2 * plain[id(node)] > whole[id(root)] and not (node.readers and around):
+            node.noisy = False
+
+
 def read_tree(html: str) -> Node:
     """The page as a tree of blocks, without what is never article text."""
     root = Node("root", None)
     stack: list[tuple[str, Node]] = [("root", root)]  # open blocks
-    cut, link, at = 0, False, 0  # cut: how many blocks were open when the part to leave out began
+    link, at = False, 0
     for token in [*_TOKEN.finditer(html), None]:
         node = stack[-1][1]
-        if not cut and (text := html[at : token.start() if token else len(html)]):
+        if text := html[at : token.start() if token else len(html)]:
             text = unescape(text)
             node.pieces.append(text)
             size = len(text) - text.count(" ")
@@ -79,9 +113,9 @@ def read_tree(html: str) -> Node:
             continue
         if name not in BLOCKS:
             link = not token[2] if name == "a" else link
-            node.tags += not token[2] and not cut
-            node.anchors += name == "a" and not token[2] and not cut
-            if name == "br" and not cut:
+            node.tags += not token[2]
+            node.anchors += name == "a" and not token[2]
+            if name == "br":
                 node.pieces.append(" ")
             continue
         if token[2]:
@@ -97,23 +131,17 @@ def read_tree(html: str) -> Node:
                     del stack[k:]
                 elif stack[k][0] in FENCES:
                     break
-        if cut and len(stack) <= cut:
-            cut = 0
         if token[2] or name in EMPTY:
             continue
         link = False
-        if not cut:
-            marks = " ".join(_MARKS.findall(token[4])).lower()
-            noisy = name in CUT or name not in ("html", "body", "article", "main") and (not NOISE.isdisjoint(re.split(r"[^a-z]+", marks)) or _HIDDEN.search(token[4])) or name == "article" and "comment" in marks
-            if noisy:
-                cut = len(stack)
-            else:
-                child = Node(name, stack[-1][1])
-                stack[-1][1].pieces.append(child)
-                stack[-1][1].children.append(child)
-                stack.append((name, child))
-                continue
-        stack.append((name, stack[-1][1]))
+        marks = " ".join(_MARKS.findall(token[4])).lower()
+        words = set(re.split(r"[^a-z]+", marks))
+        noisy = name in CUT or name not in ("html", "body", "article", "main") and (not NOISE.isdisjoint(words) or _HIDDEN.search(token[4])) or name == "article" and "comment" in marks
+        child = Node(name, stack[-1][1], bool(noisy), not READERS.isdisjoint(words))
+        stack[-1][1].pieces.append(child)
+        stack[-1][1].children.append(child)
+        stack.append((name, child))
+    cut_noise(root)
     return root
 
 
@@ -134,9 +162,7 @@ def density(node: Node, share: float) -> float:
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block."""
     root = read_tree(html or "")
-    order = [root]
-    for node in order:
-        order += node.children
+    order = in_order(root)
     for node in reversed(order[1:]):
         node.parent.chars += node.chars
         node.parent.links += node.links

@@ -111,6 +111,17 @@ def test_page_text():
     assert page_text.main_text("<div><div><p>One long paragraph of text.</p><p>Another one here.</p></div></div>") == "One long paragraph of text.\nAnother one here."
 
 
+@pytest.mark.parametrize("wrapper", ['form id="aspnetForm"', 'div class="layout with-sidebar"', 'div class="elementor-widget"'])
+def test_page_text_inside_wrappers_with_marks(wrapper):
+    body = "<p>One long paragraph of text.</p><p>Another one here.</p>"
+    noise = '<div class="sidebar"><p>Buy now</p></div><nav><a href=/>Home</a></nav>'
+    for inner in (body, f"<article>{body}</article>", f"<main>{body}</main>", f'<div class="page-header-layout">{body}</div>'):
+        page = f"<body><{wrapper}>{noise}{inner}</{wrapper.split()[0]}><footer>End</footer></body>"
+        assert page_text.main_text(page) == "One long paragraph of text.\nAnother one here."
+    comments = '<div id="comments"><p>Readers can write much more than the article itself has to say, again and again.</p></div>'
+    assert page_text.main_text(f"<body><{wrapper}><article>{body}</article>{comments}</{wrapper.split()[0]}></body>") == "One long paragraph of text.\nAnother one here."
+
+
 def test_pieces_are_the_best_of_all_segmentations():
     vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     lattice = pieces.Lattice(vocabulary)
