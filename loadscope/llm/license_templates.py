@@ -25,18 +25,60 @@ from loadscope.llm.words import NOT_ALPHANUMERIC, hash_words, in_pieces, words_o
 
 #: Phrases whose places are counted, with their labels.
 BASE = {"cc-by": ["cc by"], "gpl": ["general public license"], "reserved": ["all rights reserved"]}
-#: Notices as they are commonly worded, by SPDX-like label.
+#: The whole text of the MIT license; the holders' names differ.
+MIT_TEXT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software"
+    " without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software"
+    " and to permit persons to whom the software is furnished to do so subject to the following conditions"
+    " the above copyright notice and this permission notice <<optional>> including the next paragraph <</optional>> shall be included in all copies or substantial portions of the software"
+    " the software is provided <<any 2>> without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and"
+    " <<any 2>> in no event shall <<any 15>> be liable for any claim damages or other liability whether in an action of contract tort or otherwise"
+    " arising from out of or in connection with the software or the use or other dealings in the software"
+)
+#: The whole text of the BSD licenses with two, three or four conditions; numbers and names differ.
+BSD_TEXT = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+    " <<any 1>> redistributions of source code must retain the above copyright notice <<any 1>> this list of conditions and the following disclaimer"
+    " <<any 1>> redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"
+    " <<optional>> <<any 1>> all advertising materials mentioning features or use of this software must display the following <<any 1>> this product includes software developed by <<any 20>> <</optional>>"
+    " <<optional>> <<any 1>> neither the name of <<any 15>> nor the names of <<any 3>> contributors may be used to endorse or promote products derived from this software without specific prior written permission <</optional>>"
+    " <<optional>> <<any 1>> the name <<any 1>> of <<any 15>> may not be used to endorse or promote products derived from this software without specific prior written permission <</optional>>"
+    " this software is provided by <<any 15>> and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed"
+    " in no event shall <<any 15>> be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or services"
+    " loss of use data or profits or business interruption however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise"
+    " arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+_APACHE_REST = (
+    "<<optional>> the license you may not use this file except in compliance with the license"
+    " <<optional>> you may obtain a copy of the license at <<any 9>> unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"
+    " without warranties or conditions of any kind either express or implied see the license for the specific language governing permissions and limitations under the license <</optional>> <</optional>>"
+)
+_GPL_REST = (
+    "<<optional>> of the license <</optional>> <<optional>> or at your option any later version <</optional>>"
+    " <<optional>> <<any 5>> is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"
+    " see the gnu general public license for more details <</optional>>"
+)
+
+
+def gpl_notices(version: int) -> list[str]:
+    """Short notices and the file headers that name a version of the GNU General Public License."""
+    return [
+        f"licensed under the <<optional>> terms of the <</optional>> gnu general public license <<optional>> as published by the free software foundation <<optional>> either <</optional>> <</optional>> version {version}",
+        f"redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation <<optional>> either <</optional>> version {version} {_GPL_REST}",
+        f"redistribute it and or modify it under the terms of the gnu general public license version {version} <<optional>> only <</optional>> as published by the free software foundation",
+        f"redistribute it and or modify it under the terms of version {version} of the gnu general public license as published by the free software foundation",
+    ]
+
+
+#: Notices, file headers and license texts by SPDX-like label.
 NOTICES = {
-    "apache-2.0": ["licensed under the apache license version 2 0 <<optional>> the license you may not use this file except in compliance with the license <</optional>>"],
-    "mit": [
-        "<<optional>> released under <</optional>> the mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    ],
-    "gpl-3.0": ["licensed under the <<optional>> terms of the <</optional>> gnu general public license <<optional>> as published by the free software foundation either <</optional>> version 3"],
-    "gpl-2.0": ["licensed under the <<optional>> terms of the <</optional>> gnu general public license <<optional>> as published by the free software foundation either <</optional>> version 2"],
-    "cc-by-nc": ["licensed under <<optional>> a creative commons <</optional>> cc by nc <<any 2>>"],
-    "cc-by-sa": ["licensed under <<optional>> a creative commons <</optional>> cc by sa <<any 2>>"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"],
+    "apache-2.0": [f"licensed under the apache license version 2 0 {_APACHE_REST}"],
+    "mit": ["<<optional>> released under <</optional>> the mit license", MIT_TEXT],
+    "gpl-3.0": gpl_notices(3),
+    "gpl-2.0": gpl_notices(2),
+    "cc-by-nc": ["licensed under <<optional>> a creative commons <</optional>> cc by nc <<any 2>>", *(f"licensed under <<any 2>> creative commons attribution noncommercial {v} 0" for v in (3, 4))],
+    "cc-by-sa": ["licensed under <<optional>> a creative commons <</optional>> cc by sa <<any 2>>", *(f"licensed under <<any 2>> creative commons attribution sharealike {v} 0" for v in (3, 4))],
+    "bsd": [BSD_TEXT],
     "copyright": ["copyright <<any 6>> all rights reserved"],
 }
 

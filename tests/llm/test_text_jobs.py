@@ -88,6 +88,22 @@ def test_license_templates(spark):
     assert [x for x in found[3] if x[0] == "cc-by"] == [("cc-by", 0, 1), ("cc-by", 4, 5)]
 
 
+def test_license_texts_and_headers_need_their_later_clauses(spark):
+    header = "This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version."
+    plain = lambda template, name: re.sub(r"<<optional>>.*?<</optional>>", "", re.sub(r"<<any \d+>>", name, template))
+    mit, bsd = plain(license_templates.MIT_TEXT, "x"), plain(license_templates.BSD_TEXT, "x")
+    texts = {
+        "gpl-2.0": header.format(2), "gpl-3.0": header.format(3), "mit": mit, "bsd": bsd,
+        "lesser": header.format(3).replace("General", "Lesser General"),
+        "good, not evil": mit.replace("the software is provided", "the software shall be used for good not evil the software is provided"),
+        "other conditions": mit.replace("the above copyright notice and this permission notice", "redistributions of source code must retain the above copyright notice"),
+        "no sale": bsd.replace("this software is provided by", "this software may not be sold this software is provided by"),
+    }
+    docs = spark.createDataFrame([*texts.items()], "doc_id string, text string")
+    found = {r.doc_id: {m.label for m in r.matches} for r in license_templates.find_notices(docs, license_templates.NOTICES).collect()}
+    assert found == {k: {k} if k in license_templates.NOTICES else set() for k in texts}
+
+
 def test_chat_log_folds_events_and_round_trips(spark):
     tricky = "\\### A </turn>\n</turn>\n<turn user>\n \\"
     log = [
