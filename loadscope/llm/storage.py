@@ -9,7 +9,7 @@ lets more rows through to the exact join behind it, never fewer.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadscope.session import run_folder
@@ -75,3 +75,12 @@ def without(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     clear = marked.where(~F.col("_possible"))
     doubtful = marked.where("_possible").join(keys.select(key), key, "left_anti")
     return clear.unionByName(doubtful).drop("_possible")
+
+
+def ordered_places(rows: DataFrame, key: str) -> DataFrame:
+    """Write the rows with ``at``, their place (from 0) in the order of ``key``; no task sorts more than a range of them."""
+    parts = saved(rows.repartitionByRange(key).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = F.coalesce(F.sum("_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = parts.groupBy("_range").agg(F.count("*").alias("_rows")).select("_range", before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
+    return saved(parts.withColumn("at", place).join(starts, "_range").withColumn("at", F.col("at") + F.col("_before")).drop("_range", "_before"), "ordered")
