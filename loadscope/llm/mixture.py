@@ -5,7 +5,8 @@ number of words, those that stay closest to taking every document once. They are
 tilted exponentially by size: rate / (2 - rate) = exp(tilt * size). A source's tilt
 solves a convex problem of one unknown. All sources take Newton steps at once over a
 table of how many documents have which size, so a step costs no pass over documents.
-From a tilt of 0 the steps approach the solution from one side and never overshoot.
+Steps are taken on the log-odds of a source's share of its most words, which grow almost
+evenly with the tilt, so a handful of steps is enough even for nearly full sources.
 
 Rates become copies by a fixed random number of each id, so that reruns agree; then the
 documents closest to the other choice change it, smaller ones last, until a source's
@@ -65,9 +66,11 @@ def tilts(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     while True:
         own = rate(F.col("size"))
         sums = sizes.where("size > 0").join(now, "key").groupBy("key").agg(F.sum(words * own).alias("_words"), F.sum(words * scaled * own * (1 - own / MOST)).alias("_slope"))
-        ahead = now.join(sums, "key", "left").withColumn("_missing", F.coalesce(F.col("target") - F.col("_words"), F.lit(0.0)))
-        step = F.when(F.abs("_missing") > CLOSE * F.col("target"), F.col("_missing") / F.col("_slope")).otherwise(0.0)
-        ahead = saved(ahead.withColumn("_step", step).withColumn("tilt", F.col("tilt") + F.col("_step")).drop("_words", "_slope", "_missing"), "tilts")
+        ahead, most = now.join(sums, "key", "left"), MOST * F.col("source_size")
+        spread = F.col("_words") * (1 - F.col("_words") / most)
+        odds = F.ln(F.col("target") / (most - F.col("target"))) - F.ln(F.col("_words") / (most - F.col("_words")))
+        step = F.when((F.col("target") < most) & (F.abs(F.col("target") - F.col("_words")) > CLOSE * F.col("target")), odds * spread / F.col("_slope")).otherwise(0.0)
+        ahead = saved(ahead.withColumn("_step", step).withColumn("tilt", F.col("tilt") + F.col("_step")).drop("_words", "_slope"), "tilts")
         now = ahead.drop("_step")
         if not ahead.where("_step <> 0").limit(1).count():
             return now
@@ -76,7 +79,7 @@ def tilts(sizes: DataFrame, sources: DataFrame) -> DataFrame:
 def _nearer(rows: DataFrame, key: str = "key") -> DataFrame:
     """Change ``copies`` by one for the documents closest to it, as many as bring each source nearest to its target."""
     gaps = rows.groupBy(key).agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("_gap"))
-    gaps = gaps.select(key, F.abs("_gap").alias("_gap"), F.signum("_gap").cast("int").alias("_way"))
+    gaps = saved(gaps.select(key, F.abs("_gap").alias("_gap"), F.signum("_gap").cast("int").alias("_way")), "gaps")
     open_rows = rows.join(gaps, key)
     able = (F.col("size") > 0) & (F.col("size") < 2 * F.col("_gap")) & (F.col("copies") + F.col("_way")).between(0, MOST) & (F.col("_way") != 0)
     away = F.when(F.col("_way") > 0, F.col("copies") + 1 - F.col("_drawn")).otherwise(F.col("_drawn") - F.col("copies"))
@@ -85,7 +88,7 @@ def _nearer(rows: DataFrame, key: str = "key") -> DataFrame:
     open_rows = open_rows.withColumn("_rank", F.when(able, rank))
     steps = open_rows.where("_rank is not null").groupBy(key, "_rank").agg(F.sum("size").alias("_words"), F.first("_gap").alias("_most"))
     before = F.sum("_words").over(Window.partitionBy(key).orderBy("_rank")) - F.col("_words") / 2
-    last = steps.withColumn("_before", before).where("_before <= _most").groupBy(key).agg(F.max("_rank").alias("_last"))
+    last = saved(steps.withColumn("_before", before).where("_before <= _most").groupBy(key).agg(F.max("_rank").alias("_last")), "gaps")
     changed = F.when(F.col("_rank") <= F.col("_last"), F.col("copies") + F.col("_way")).otherwise(F.col("copies"))
     return open_rows.join(last, key, "left").withColumn("copies", changed).select(rows.columns)
 
