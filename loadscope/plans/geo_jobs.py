@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from loadscope.functions.geo import bounding_box, point_wkt, ring_to_lonlat, utm_central_meridian, utm_to_lonlat
+from loadscope.functions.geo import bounding_box, point_wkt, ring_to_lonlat, rings_to_lonlat, to_lonlat, utm_central_meridian, utm_to_lonlat
 from loadscope.operators.spatial import point_in_polygon_join
 from loadscope.session import run_folder
 from loadscope.sources.csv_io import read_headed_csv, write_headed_csv
-from loadscope.sources.tables import cadaster_parcels, zone_polygons
+from loadscope.sources.tables import boundary_layers, cadaster_parcels, zone_polygons
 
 PARCEL_SRID = 25830
+# Cell edge of the grid for joins in degrees: about 1 km.
+DEGREE_CELL = 0.01
 
 
 def _with_lonlat(parcels: DataFrame) -> DataFrame:
@@ -230,6 +232,28 @@ def parcel_geotagging(spark: SparkSession, folder: str) -> DataFrame:
     return tagged.select("parcel_id", "refcat", "lon", "lat", "polygon_id", "postalcode")
 
 
+def layers_in_degrees(layers: DataFrame) -> DataFrame:
+    """Layers from several publishers as one polygon table in EPSG:4326; ``srid`` says which system each row came in."""
+    return layers.withColumn("rings", rings_to_lonlat(F.col("rings"), F.col("srid")))
+
+
+def tag_with_layers(parcels: DataFrame, layers: DataFrame) -> DataFrame:
+    """One row per parcel and zone that contains it, of all layers; a parcel outside all of them has one row without a zone.
+
+    ``layers`` are in degrees, so parcels are taken there too and edges are straight lines between longitudes and latitudes.
+    """
+    lon, lat = to_lonlat(F.col("x"), F.col("y"), F.lit(PARCEL_SRID))
+    points = parcels.select("parcel_id", lon.alias("lon"), lat.alias("lat"))
+    return point_in_polygon_join(points, layers, ["layer", "polygon_id", "zone_name"], x="lon", y="lat", cell_size=DEGREE_CELL)
+
+
+def multi_layer_geotagging(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag every parcel with all zones of all boundary layers that contain it; the unified layers are written as a table of their own."""
+    path = f"{run_folder(spark, 'multi_layer_geotagging')}/layers"
+    layers_in_degrees(boundary_layers(spark, folder)).write.parquet(path)
+    return tag_with_layers(cadaster_parcels(spark, folder).select("parcel_id", "x", "y"), spark.read.parquet(path))
+
+
 MAKE_POINTS_SQL = """SELECT parcel_id,
        CASE WHEN x IS NULL OR y IS NULL THEN NULL
             ELSE {'x': x, 'y': y, 'srid': CAST(25830 AS INTEGER)} END AS point

@@ -71,6 +71,16 @@ ZONE_POLYGONS = StructType(
     ]
 )
 
+BOUNDARY_LAYERS = StructType(
+    [
+        StructField("polygon_id", LongType()),
+        StructField("layer", StringType()),
+        StructField("zone_name", StringType()),
+        StructField("srid", IntegerType()),
+        StructField("rings", RINGS),
+    ]
+)
+
 CADASTER_PARCELS = StructType(
     [
         StructField("parcel_id", LongType()),
@@ -90,6 +100,7 @@ SCHEMAS: dict[str, StructType] = {
     "postal_codes": POSTAL_CODES,
     "zone_polygons": ZONE_POLYGONS,
     "cadaster_parcels": CADASTER_PARCELS,
+    "boundary_layers": BOUNDARY_LAYERS,
 }
 
 
@@ -124,3 +135,7 @@ def zone_polygons(spark: SparkSession, folder: str) -> DataFrame:
 
 def cadaster_parcels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "cadaster_parcels")
+
+
+def boundary_layers(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "boundary_layers")

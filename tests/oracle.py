@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["meter_readings", "weather_obs", "socio_economic", "postal_codes", "zone_polygons", "cadaster_parcels"]
+TABLES = ["meter_readings", "weather_obs", "socio_economic", "postal_codes", "zone_polygons", "cadaster_parcels", "boundary_layers"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v
     if isinstance(v, (np.floating,)):
         return _norm(float(v))
     if isinstance(v, (np.integer,)):
@@ -43,11 +43,18 @@ def _norm(v):
     return v
 
 
+def _order(value) -> tuple:
+    """A sort key; floats are rounded in it, so that tiny differences don't change the order."""
+    if isinstance(value, tuple):
+        return False, "tuple", tuple(_order(x) for x in value)
+    return value is None, str(type(value)), round(value, 6) + 0.0 if isinstance(value, float) else value if value is not None else 0
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_order)
 
 
 def _close(a, b, tol: float) -> bool:

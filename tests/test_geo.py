@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
+import math
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from loadscope.functions.geo import utm_to_lonlat
+from loadscope.functions.geo import GRS80_A, GRS80_INV_F, to_lonlat, utm_to_lonlat
 from loadscope.operators.spatial import point_in_polygon_join
 from loadscope.plans import geo_jobs as gj
 from loadscope.sources.geojson import read_boundary_layer
-from loadscope.sources.tables import ZONE_POLYGONS, zone_polygons
+from loadscope.sources.tables import BOUNDARY_LAYERS, ZONE_POLYGONS, boundary_layers, zone_polygons
 
 from .oracle import assert_matches
 
@@ -40,6 +42,73 @@ def test_utm_golden_points(spark):
     assert rows[2].lon is None and rows[2].lat is None
 
 
+def _to_europe(lon: float, lat: float) -> tuple[float, float]:
+    """Forward equal-area projection EPSG:3035, whose formula is exact, to hold its inverse against."""
+    e2 = (2 - 1 / GRS80_INV_F) / GRS80_INV_F
+    e, centre, phi, lam = math.sqrt(e2), math.radians(52), math.radians(lat), math.radians(lon - 10)
+
+    def q(angle: float) -> float:
+        s = math.sin(angle)
+        return (1 - e2) * (s / (1 - e2 * s * s) - math.log((1 - e * s) / (1 + e * s)) / (2 * e))
+
+    pole = q(math.pi / 2)
+    b0, b, radius = math.asin(q(centre) / pole), math.asin(q(phi) / pole), GRS80_A * math.sqrt(pole / 2)
+    d = GRS80_A * math.cos(centre) / math.sqrt(1 - e2 * math.sin(centre) ** 2) / (radius * math.cos(b0))
+    k = radius * math.sqrt(2 / (1 + math.sin(b0) * math.sin(b) + math.cos(b0) * math.cos(b) * math.cos(lam)))
+    return 4321000 + k * d * math.cos(b) * math.sin(lam), 3210000 + k / d * (math.cos(b0) * math.sin(b) - math.sin(b0) * math.cos(b) * math.cos(lam))
+
+
+def test_points_of_four_systems(spark):
+    places = [(lon, lat) for lon in (-9.5, 0.6, 10.0, 31.0) for lat in (35.1, 41.6, 52.0, 70.2)]
+    rows = [(*_to_europe(*place), 3035, *place) for place in places]
+    rows += [(3962799.45, 2999718.85, 3035, 5.0, 50.0), (800026.98, 4611628.55, 25830, 0.6, 41.6), (500000.0, 0.0, 25831, 3.0, 0.0), (2.5, 41.0, 4326, 2.5, 41.0)]
+    df = spark.createDataFrame(rows, "x double, y double, srid int, lon double, lat double")
+    lon, lat = to_lonlat(F.col("x"), F.col("y"), F.col("srid"))
+    for r in df.select("lon", "lat", lon.alias("a"), lat.alias("b")).collect():
+        assert r.a == pytest.approx(r.lon, abs=2e-7) and r.b == pytest.approx(r.lat, abs=2e-7)
+    for srid in (2154, None):
+        other = spark.createDataFrame([(1.0, 2.0, srid)], "x double, y double, srid int")
+        with pytest.raises(Exception, match="unsupported coordinate system"):
+            other.select(to_lonlat(F.col("x"), F.col("y"), F.col("srid"))[0]).collect()
+
+
+def _inside(rings: list, x: float, y: float) -> bool:
+    odd = False
+    for ring in rings:
+        for a, b in zip(ring, ring[1:]):
+            if (a.y > y) != (b.y > y) and x < a.x + (b.x - a.x) * (y - a.y) / (b.y - a.y):
+                odd = not odd
+    return odd
+
+
+def test_layers_tag_like_a_plain_search(spark, sf0001):
+    layers = gj.layers_in_degrees(boundary_layers(spark, sf0001)).collect()
+    tags: dict = {}
+    for r in gj.multi_layer_geotagging(spark, sf0001).collect():
+        tags.setdefault((r.parcel_id, r.lon, r.lat), []).append((r.layer, r.polygon_id, r.zone_name))
+    assert {layer for zones in tags.values() for layer, _, _ in zones} >= {"grid_1km", "municipality", "supply_district", "flood_zone"}
+    for (_, lon, lat), zones in tags.items():
+        want = [] if lon is None else [(z.layer, z.polygon_id, z.zone_name) for z in layers if _inside(z.rings, lon, lat)]
+        assert sorted(zones, key=str) == sorted(want or [(None, None, None)], key=str)
+
+
+def test_ragged_polygons_at_every_cell_size(spark):
+    # Made-up star with a star-shaped hole, on coordinates that often meet cell borders.
+    dice = random.Random(2)
+
+    def star(radius: int) -> list[dict]:
+        ring = [{"x": float(round(radius * dice.uniform(0.5, 1) * math.cos(k / 20 * math.pi))), "y": float(round(radius * dice.uniform(0.5, 1) * math.sin(k / 20 * math.pi)))} for k in range(40)]
+        return [*ring, ring[0]]
+
+    polygons = spark.createDataFrame([(1, "flood_zone", "star", 25830, [star(100), star(40)])], BOUNDARY_LAYERS)
+    rings = polygons.first().rings
+    points = [(i, dice.uniform(-110, 110), dice.uniform(-110, 110)) for i in range(2000)]
+    want = {i for i, x, y in points if _inside(rings, x, y)}
+    for cell in (1000.0, 25.0, 7.0):
+        got = point_in_polygon_join(spark.createDataFrame(points, "id long, x double, y double"), polygons, ["polygon_id"], cell_size=cell, how="inner")
+        assert sorted(r.id for r in got.collect()) == sorted(want)
+
+
 def _square(x0, y0, x1, y1):
     x0, y0, x1, y1 = float(x0), float(y0), float(x1), float(y1)
     return [{"x": x0, "y": y0}, {"x": x1, "y": y0}, {"x": x1, "y": y1}, {"x": x0, "y": y1}, {"x": x0, "y": y0}]
