@@ -232,6 +232,11 @@ def parcel_geotagging(spark: SparkSession, folder: str) -> DataFrame:
     return tagged.select("parcel_id", "refcat", "lon", "lat", "polygon_id", "postalcode")
 
 
+def layer_polygons(features: DataFrame) -> DataFrame:
+    """Features read from shapefiles as one polygon table, with their attributes ``polygon_id`` and ``name`` typed."""
+    return features.select("layer", "srid", F.col("attributes")["polygon_id"].cast("long").alias("polygon_id"), F.col("attributes")["name"].alias("name"), "polygons", "rings")
+
+
 def layers_in_degrees(layers: DataFrame) -> DataFrame:
     """Layers from several publishers as one polygon table in EPSG:4326; ``srid`` says which system each row came in."""
     return layers.withColumn("rings", rings_to_lonlat(F.col("rings"), F.col("srid")))
