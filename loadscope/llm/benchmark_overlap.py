@@ -83,14 +83,16 @@ def postings(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return texts.mapInArrow(index, "key long, term long, place int")
 
 
-def anchors(places: DataFrame, counts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The item places whose terms are looked up, of those that stand in the corpus: the rarest in each window (``exact``), and the rarest of which each proximity match holds some."""
+def anchors(places: DataFrame, counts: DataFrame, window: int = WINDOW, proximity: bool = True) -> DataFrame:
+    """The item places whose terms are looked up, of those that stand in the corpus: the rarest in each window (``exact``), and, for ``proximity``, the rarest of which each such match holds some."""
     known = places.join(counts, "term")
     starts = F.sequence(F.greatest(F.lit(0), F.col("place") - window + 1), F.greatest(F.lit(0), F.least(F.col("place"), F.col("n_words") - window)))
     windows = known.withColumn("start", F.explode(starts))
     own = Window.partitionBy("item", "start")
     ranked = windows.withColumn("rank", F.row_number().over(own.orderBy("n", "place")))
     exact = ranked.where(F.col("rank") <= ANCHORS).select("item", "place", "term", "n_words", F.lit(True).alias("exact"))
+    if not proximity:
+        return exact.distinct()
     whole = Window.partitionBy("item")
     ranked = known.withColumn("rank", F.row_number().over(whole.orderBy("n", "place"))).withColumn("known", F.count("*").over(whole))
     least = near_words(F.col("n_words"))
@@ -120,25 +122,28 @@ def compare(doc: np.ndarray, item: np.ndarray, begin: int, window: int) -> np.nd
     return (np.concatenate(runs) if runs else np.zeros(0, np.int64)) + begin
 
 
-def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text: str = "text", window: int = WINDOW, proximity: bool = True) -> DataFrame:
     """One row per input row: id, ``key``, ``n_words``, ``n_hit``, ``items`` and ``near_items`` (sorted lists of item ids).
 
     ``items`` have a window in the text; ``near_items`` also count proximity
     matches: at least half of the item's words (two at least, if it has two) in
-    order, with at most ``SLOP`` words inserted or left out in between.
+    order, with at most ``SLOP`` words inserted or left out in between. Without
+    ``proximity`` they are not looked for, which needs a far smaller index.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text).alias("key"), F.col(text).alias("text"))
     texts = rows.select("key", "text")
     places = saved(item_words(items), "benchmark-words")
-    looked_up = saved(anchors(places, term_counts(texts, places.select("term")), window), "benchmark-anchors")
+    looked_up = saved(anchors(places, term_counts(texts, places.select("term")), window, proximity), "benchmark-anchors")
     index = saved(postings(texts, looked_up.select("term")), "benchmark-postings")
 
-    lists = index.where("term IS NOT NULL").select("key", "term", F.col("place").alias("at")).join(looked_up, "term")
+    # One exchange by text serves the two steps behind it.
+    lists = index.where("term IS NOT NULL").select("key", "term", F.col("place").alias("at")).join(looked_up, "term").select("key", "item", "n_words", "at", "place", "exact").repartition("key")
     exact = F.when(F.col("exact"), F.col("place"))
     begins = lists.groupBy("key", "item", "n_words", (F.col("at") - F.col("place")).alias("begin")).agg(F.min(exact).alias("low"), F.max(exact).alias("high"), F.count("*").alias("n"))
     around = Window.partitionBy("key", "item").orderBy("begin").rangeBetween(-SLOP, SLOP)
-    enough = F.sum("n").over(around) >= F.least(near_words(F.col("n_words")), F.lit(NEAR_ANCHORS))
-    begins = begins.withColumn("enough", enough).where(F.col("enough") | (F.col("low") < F.col("high"))).select("key", "item", "begin")
+    enough = (F.sum("n").over(around) >= F.least(near_words(F.col("n_words")), F.lit(NEAR_ANCHORS))) & F.lit(proximity)
+    agree = (F.col("low") < F.col("high")) | ((F.col("n_words") == 1) & F.col("low").isNotNull())
+    begins = begins.withColumn("enough", enough).where(F.col("enough") | agree).select("key", "item", "begin")
     wordings = places.groupBy("item", "item_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda x: x["term"]).alias("words"))
     overlays = saved(begins.join(wordings, "item").groupBy("key").agg(F.collect_list(F.struct("item_id", "begin", "words")).alias("overlays")), "benchmark-overlays")
     candidates = texts.sparkSession.sparkContext.broadcast(filter_array(key_filter(overlays, F.col("key"))))
@@ -180,7 +185,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     """The input rows and columns without texts that hold a benchmark window."""
     names = docs.columns
     keyed = docs.toDF(*[f"c{i}" for i in range(len(names))]).withColumn("key", F.xxhash64(f"c{names.index(id_col)}", f"c{names.index(text)}"))
-    found = saved(find_items(docs, items, id_col, text).where("n_hit > 0").select("key").distinct(), "benchmark-contaminated")
+    found = saved(find_items(docs, items, id_col, text, proximity=False).where("n_hit > 0").select("key").distinct(), "benchmark-contaminated")
     return without(keyed, "key", found).drop("key").toDF(*names)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope.llm.languages import held_out
-from loadscope.llm.storage import saved
+from loadscope.llm.storage import discard, saved
 from loadscope.llm.words import WHITE_SPACE, in_pieces, words_of
 
 #: Classes of words; the end token's class is behind them.
@@ -207,12 +207,15 @@ def cluster_words(blocks: DataFrame) -> tuple[DataFrame, np.ndarray]:
     table = class_pairs(counts)
     best = counts, table
     for _ in range(SWEEPS):
+        before, best_before = counts, best[0]
         counts = saved(next_counts(held, moved_words(counts, table)), "lm-neighbours")
         table = class_pairs(counts)
         if likelihood(table) > likelihood(best[1]):
             best = counts, table
+        discard(*{x for x in (before, best_before) if x is not best[0]})
     found = saved(moved_words(best[0]), "lm-classes")
     held.unpersist()
+    discard(*{counts, best[0]})
     return found, best[1]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadscope.llm.storage import saved
+from loadscope.llm.storage import discard, saved
 
 
 def _turned(links: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def components(links: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         large = large.unionByName(least.where("least <> a").select("a", F.col("least").alias("b"))).distinct()
-        now = saved(_to_least(large.where("b < a")), "components")
+        before, now = now, saved(_to_least(large.where("b < a")), "components")
+        discard(before)
         row = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if row == mark:
             break

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope.llm.components import components
-from loadscope.llm.storage import key_filter, mark_possible, saved, without
+from loadscope.llm.storage import discard, key_filter, mark_possible, saved, without
 from loadscope.llm.words import WHITE_SPACE, in_pieces, mix, words_of
 
 SHINGLE = 5
@@ -161,8 +161,11 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
         first = pairs.join(table.select(F.col("node").alias("b"), F.col(value).alias("of_b")), "b")
         return first.join(table.select(F.col("node").alias("a"), F.col(value).alias("of_a")), "a").select("a", "b", "of_a", "of_b")
 
-    close = saved(with_both(saved(pairs, "near-pairs"), nodes, "signature").mapInArrow(prune, "a long, b long"), "near-survivors")
-    return saved(with_both(close, sets, "shingles").mapInArrow(verify, "a long, b long").distinct(), "near-links")
+    met = saved(pairs, "near-pairs")
+    close = saved(with_both(met, nodes, "signature").mapInArrow(prune, "a long, b long"), "near-survivors")
+    links = saved(with_both(close, sets, "shingles").mapInArrow(verify, "a long, b long").distinct(), "near-links")
+    discard(met, close)
+    return links
 
 
 def candidate_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -174,7 +177,9 @@ def candidate_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> Da
 
     wanted = saved(nodes.select("node", "key").join(members.select("node").distinct(), "node"), "near-wanted")
     chosen = mark_possible(texts.select("key", "text"), "key", key_filter(wanted, F.col("key")), "_wanted").where("_wanted").drop("_wanted")
-    return saved(chosen.mapInArrow(full_sets, "key long, shingles binary").join(wanted, "key").select("node", "shingles").dropDuplicates(["node"]), "near-sets")
+    sets = saved(chosen.mapInArrow(full_sets, "key long, shingles binary").join(wanted, "key").select("node", "shingles").dropDuplicates(["node"]), "near-sets")
+    discard(wanted)
+    return sets
 
 
 def similar_size(a: str, b: str) -> F.Column:
@@ -261,6 +266,7 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     other = small.toDF("bucket", "b", "size_b", "component_b")
     across = small.withColumnRenamed("node", "a").join(other, "bucket").where((F.col("component") < F.col("component_b")) & similar_size("size", "size_b")).select("a", "b").distinct()
     groups = components(links.unionByName(confirmed(across, nodes, sets)).unionByName(linked_in_blocks(apart.where(F.col("n") > SMALL), sets)))
+    discard(members, sets, apart)
 
     reached = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = reached.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -8,6 +8,8 @@ lets more rows through to the exact join behind it, never fewer.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ FILTER_BITS = 25
 _PER_ROW = 15
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Where the tables stand that this process has written and not yet removed.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -36,7 +40,24 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     bound_batches(df.sparkSession)
     path = run_folder(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``saved`` returned, once no later step reads them.
+
+    Spark deletes the shuffle files behind them only when the driver collects its garbage, which may take hours on a
+    driver with much memory, so that is asked for here too.
+    """
+    for table in tables:
+        path, jvm = _WRITTEN.pop(table, None), table.sparkSession.sparkContext._jvm
+        if path:
+            place = jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+    if tables:
+        jvm.System.gc()
 
 
 def key_filter(df: DataFrame, key: Column, bits: int = FILTER_BITS) -> DataFrame:
