@@ -72,8 +72,13 @@ def gpl_notices(version: int) -> list[str]:
 
 #: Notices, file headers and license texts by SPDX-like label.
 NOTICES = {
-    "apache-2.0": [f"licensed under the apache license version 2 0 {_APACHE_REST}"],
-    "mit": ["<<optional>> released under <</optional>> the mit license", MIT_TEXT],
+    "apache-2.0": [f"licensed under the apache license version 2 0 {_APACHE_REST}", "licenses this file to you under the apache license version 2 0"],
+    "mit": [*(f"{verb} under the <<optional>> terms of the <</optional>> mit license" for verb in ("released", "licensed", "distributed", "available")), MIT_TEXT],
+    "lgpl-2.1": ["under the terms of the gnu lesser general public license as published by the free software foundation <<optional>> either <</optional>> version 2 1"],
+    "lgpl-3.0": ["under the terms of the gnu lesser general public license as published by the free software foundation <<optional>> either <</optional>> version 3"],
+    "mpl-2.0": ["subject to the terms of the mozilla public license v 2 0"],
+    "isc": ["permission to use copy modify and <<optional>> or <</optional>> distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"],
+    "cc-by-4.0": ["licensed under <<any 2>> creative commons attribution 4 0 international"],
     "gpl-3.0": gpl_notices(3),
     "gpl-2.0": gpl_notices(2),
     "cc-by-nc": ["licensed under <<optional>> a creative commons <</optional>> cc by nc <<any 2>>", *(f"licensed under <<any 2>> creative commons attribution noncommercial {v} 0" for v in (3, 4))],
@@ -83,6 +88,14 @@ NOTICES = {
 }
 
 
+#: Labels that files also name in a line of their own, by the identifier written there.
+IDENTIFIERS = {
+    "apache-2.0": "apache 2 0", "mit": "mit", "gpl-3.0": "gpl 3 0", "gpl-2.0": "gpl 2 0", "lgpl-2.1": "lgpl 2 1", "lgpl-3.0": "lgpl 3 0",
+    "mpl-2.0": "mpl 2 0", "isc": "isc", "cc-by-4.0": "cc by 4 0",
+}
+NOTICES |= {label: [*NOTICES[label], f"spdx license identifier {identifier}"] for label, identifier in IDENTIFIERS.items()}
+
+
 class Automaton(NamedTuple):
     """``steps[state]`` maps a word's hash (None: any word) to the states behind it, jumps over optional regions included."""
 

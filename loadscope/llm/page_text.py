@@ -11,7 +11,8 @@ If an ``article`` or ``main`` element encloses that node, it is taken whole.
 
 The text of a block has character references decoded and white space reduced to
 single spaces; blocks are joined by line breaks in page order. A null, empty or
-textless page gives an empty text.
+textless page gives an empty text, an empty table an empty result. Pages may be of any
+length and depth. Of nodes with equal sums the first in breadth-first order is taken.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ NOISE = set(
 )
 #: Of these, words that mark what readers wrote; it can be longer than the article.
 READERS = set("comment comments reply replies disqus discussion".split())
+#: Inside an article these name a part of it; what readers wrote there is marked on its own.
+OWN_PARTS = {"discussion"}
 #: A start of the first closes an open element of the second.
 CLOSES = {x: {"p"} for x in BLOCKS} | {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 #: Elements that an end tag or such a start can't reach across.
@@ -136,6 +139,8 @@ def read_tree(html: str) -> Node:
         link = False
         marks = " ".join(_MARKS.findall(token[4])).lower()
         words = set(re.split(r"[^a-z]+", marks))
+        if any(x in ("article", "main") for x, _ in stack):
+            words -= OWN_PARTS
         noisy = name in CUT or name not in ("html", "body", "article", "main") and (not NOISE.isdisjoint(words) or _HIDDEN.search(token[4])) or name == "article" and "comment" in marks
         child = Node(name, stack[-1][1], bool(noisy), not READERS.isdisjoint(words))
         stack[-1][1].pieces.append(child)
@@ -179,20 +184,22 @@ def main_text(html: str | None) -> str:
     article = enclosing[-1] if enclosing else None
     ways = {id(x) for x in path}
     blocks: list[str] = []
-
-    def gather(node: Node, whole: bool) -> None:
-        line: list[str] = []
-        for piece in [*node.pieces, None]:
-            if isinstance(piece, str):
-                line.append(piece)
-                continue
-            if text := " ".join("".join(line).split()):
-                blocks.append(text)
-            line = []
-            if piece is not None and (whole or piece is best or id(piece) in ways or densities[id(piece)] >= least):
-                gather(piece, whole or piece is best)
-
-    gather(article or root, article is not None or best is root)
+    line: list[str] = []
+    start = article or root
+    open_nodes = [(iter(start.pieces), article is not None or best is root)]
+    while open_nodes:
+        pieces, whole = open_nodes[-1]
+        piece = next(pieces, None)
+        if isinstance(piece, str):
+            line.append(piece)
+            continue
+        if text := " ".join("".join(line).split()):
+            blocks.append(text)
+        line = []
+        if piece is None:
+            open_nodes.pop()
+        elif whole or piece is best or id(piece) in ways or densities[id(piece)] >= least:
+            open_nodes.append((iter(piece.pieces), whole or piece is best))
     return "\n".join(blocks)
 
 

@@ -88,13 +88,27 @@ def test_license_templates(spark):
     assert [x for x in found[3] if x[0] == "cc-by"] == [("cc-by", 0, 1), ("cc-by", 4, 5)]
 
 
+def test_more_license_headers(spark):
+    # Made-up lines as they stand at the top of source files, and a near miss.
+    texts = {
+        "The ASF licenses this file to you under the Apache License, Version 2.0": "apache-2.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+        "SPDX-License-Identifier: MIT": "mit",
+        "It is not covered by the MIT License.": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: ",".join(sorted({m.label for m in r.matches})) for r in license_templates.find_notices(rows, license_templates.NOTICES).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_license_texts_and_headers_need_their_later_clauses(spark):
     header = "This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version."
     plain = lambda template, name: re.sub(r"<<optional>>.*?<</optional>>", "", re.sub(r"<<any \d+>>", name, template))
     mit, bsd = plain(license_templates.MIT_TEXT, "x"), plain(license_templates.BSD_TEXT, "x")
     texts = {
         "gpl-2.0": header.format(2), "gpl-3.0": header.format(3), "mit": mit, "bsd": bsd,
-        "lesser": header.format(3).replace("General", "Lesser General"),
+        "lgpl-3.0": header.format(3).replace("General", "Lesser General"),
         "good, not evil": mit.replace("the software is provided", "the software shall be used for good not evil the software is provided"),
         "other conditions": mit.replace("the above copyright notice and this permission notice", "redistributions of source code must retain the above copyright notice"),
         "no sale": bsd.replace("this software is provided by", "this software may not be sold this software is provided by"),
@@ -138,6 +152,20 @@ def test_page_text_inside_wrappers_with_marks(wrapper):
     assert page_text.main_text(f"<body><{wrapper}><article>{body}</article>{comments}</{wrapper.split()[0]}></body>") == "One long paragraph of text.\nAnother one here."
 
 
+def test_page_text_of_deep_and_long_pages():
+    deep = "<div>" * 5000 + "<p>One long paragraph of text.</p><p>Another one here.</p>" + "</div>" * 5000
+    assert page_text.main_text(f"<body>{deep}</body>") == "One long paragraph of text.\nAnother one here."
+    long = "".join(f"<p>Paragraph number {i} of a long text.</p>" for i in range(20_000))
+    assert page_text.main_text(f"<body><article>{long}</article></body>").count("\n") == 19_999
+
+
+def test_page_text_keeps_a_discussion_section():
+    # Made-up article whose discussion is a section of its own, and readers' comments marked as such.
+    parts = '<h2>Results</h2><p>The first result.</p><section id="discussion"><h2>Discussion</h2><p>What it means.</p></section>'
+    page = f'<body><article>{parts}<div class="comments"><p>Nice read!</p></div></article></body>'
+    assert page_text.main_text(page) == "Results\nThe first result.\nDiscussion\nWhat it means."
+
+
 def test_pieces_are_the_best_of_all_segmentations():
     vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     lattice = pieces.Lattice(vocabulary)
