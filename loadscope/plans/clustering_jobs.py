@@ -129,9 +129,14 @@ class LoadShapes:
     k: int
     scores: DataFrame  # k, silhouette for every k tried
     centroids: DataFrame  # cluster, days, s00..s23
-    coordinates: DataFrame  # keys, pca1, pca2, cluster
+    labelled: DataFrame  # keys, s00..s23, cluster
     csv_path: str | None
 
+    def coordinates(self) -> DataFrame:
+        """Keys, pca1, pca2 and cluster, for plotting."""
+        labels = self.labelled.select("postalcode", "date", "cluster")
+        return CL.pca_projection(self.labelled).coordinates.join(labels, ["postalcode", "date"])
+
 
 def find_load_shapes(
     spark: SparkSession,
@@ -172,14 +177,11 @@ def find_load_shapes(
     out = profile.join(chosen.select("postalcode", "date", "cluster"), ["postalcode", "date"], "left").select(
         "postalcode", "date", *HOUR_COLS, "cluster"
     )
-    coords = CL.pca_projection(chosen).coordinates.join(
-        chosen.select("postalcode", "date", "cluster"), ["postalcode", "date"]
-    )
     csv_path = None
     if write_csv:
         csv_path = run_folder(spark, "cluster_table")
         write_headed_csv(out, csv_path)
-    return LoadShapes(out, k, scores, CL.centroids(chosen), coords, csv_path)
+    return LoadShapes(out, k, scores, CL.centroids(chosen), chosen, csv_path)
 
 
 def load_curve_clustering(spark: SparkSession, folder: str) -> DataFrame:
