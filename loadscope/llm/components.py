@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadscope.llm.storage import discard, saved
@@ -12,11 +12,18 @@ def _turned(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _to_least(sides: DataFrame) -> DataFrame:
-    """Link every neighbour, and the node itself, to the least node among them."""
+def _to_least(sides: DataFrame, moved: Column) -> DataFrame:
+    """Link the neighbours that ``moved`` tells, and the node itself, to the least node among all its neighbours and itself."""
     least = sides.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    moved = sides.join(least, "a")
-    return moved.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b"))).where("a <> b").distinct()
+    neighbours = sides.join(least, "a").where(moved).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return neighbours.unionByName(least.select("a", F.col("least").alias("b"))).where("a <> b")
+
+
+def _is_flat(links: DataFrame) -> bool:
+    """Whether every node hangs below one least node that hangs below none."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("n")), F.struct(F.col("b").alias("node"), F.lit(0).alias("n")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.n").alias("above"), F.min("end.n").alias("least"))
+    return nodes.where("above > 1 OR above = 1 AND least = 0").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -28,16 +35,8 @@ def components(links: DataFrame) -> DataFrame:
     no more rows than there are links and nodes. Each round is written to the shared folder.
     """
     now = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "components")
-    mark = None
-    while True:
-        both = _turned(now)
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        large = large.unionByName(least.where("least <> a").select("a", F.col("least").alias("b"))).distinct()
-        before, now = now, saved(_to_least(large.where("b < a")), "components")
+    while not _is_flat(now):
+        large = _to_least(_turned(now), F.col("b") > F.col("a")).distinct()
+        before, now = now, saved(_to_least(large, F.lit(True)).distinct(), "components")
         discard(before)
-        row = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if row == mark:
-            break
-        mark = row
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
