@@ -169,17 +169,25 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def candidate_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """``node`` and ``shingles``, the full set, for every node that shares a bucket with another."""
+    """``node`` and ``shingles``, the full set, for every node that shares a bucket with another.
+
+    A set tells its node, so sets are written where their texts are read. Only those that come from several rows are
+    shuffled, to keep one of each.
+    """
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in shingle_sets(batch.column(1))], pa.binary())], ["key", "shingles"])
+            sets = [x for x in shingle_sets(batch.column(1)) if len(x)]
+            yield pa.RecordBatch.from_arrays([pa.array([digest(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "shingles"])
 
     wanted = saved(nodes.select("node", "key").join(members.select("node").distinct(), "node"), "near-wanted")
     chosen = mark_possible(texts.select("key", "text"), "key", key_filter(wanted, F.col("key")), "_wanted").where("_wanted").drop("_wanted")
-    sets = saved(chosen.mapInArrow(full_sets, "key long, shingles binary").join(wanted, "key").select("node", "shingles").dropDuplicates(["node"]), "near-sets")
+    sets = saved(chosen.mapInArrow(full_sets, "node long, shingles binary"), "near-sets")
     discard(wanted)
-    return sets
+    repeated = saved(key_filter(sets.groupBy("node").count().where("count > 1"), F.col("node")), "near-repeated")
+    marked = mark_possible(sets, "node", repeated, "_repeated")
+    once = marked.where("_repeated").drop("_repeated").dropDuplicates(["node"])
+    return marked.where("NOT _repeated").drop("_repeated").unionByName(once)
 
 
 def similar_size(a: str, b: str) -> F.Column:
@@ -266,7 +274,7 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     other = small.toDF("bucket", "b", "size_b", "component_b")
     across = small.withColumnRenamed("node", "a").join(other, "bucket").where((F.col("component") < F.col("component_b")) & similar_size("size", "size_b")).select("a", "b").distinct()
     groups = components(links.unionByName(confirmed(across, nodes, sets)).unionByName(linked_in_blocks(apart.where(F.col("n") > SMALL), sets)))
-    discard(members, sets, apart)
+    discard(members, apart)
 
     reached = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = reached.groupBy("component").agg(F.min("id").alias("component_id"))
