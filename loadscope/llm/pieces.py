@@ -312,7 +312,7 @@ def encode_documents(docs: DataFrame, model: str | None = None, text: str = "tex
     # Results leave a task piece by piece; a column function would hold those of a whole batch.
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(vocabulary)
-        for batch in in_pieces(batches, text):
+        for batch in in_pieces(batches, text, 1 << 18):
             found = encode_batch(lattice, batch.column(batch.schema.get_field_index(text)), BEST)
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), found], names)
 

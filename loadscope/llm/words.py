@@ -84,6 +84,7 @@ def in_pieces(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 1
             upto = max(row + 1, int(np.searchsorted(ends, done + most_bytes, "right")))
             yield batch.slice(row, upto - row)
             row = upto
+    pa.default_memory_pool().release_unused()  # the process waits for other tasks
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
