@@ -17,6 +17,7 @@ must be readable by its path from every executor.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -77,9 +78,9 @@ def _part(files: fs.FileSystem, path: str, start: int, size: int) -> bytes:
 def _attributes(files: fs.FileSystem, part: Records) -> tuple[list[dict[str, str]], list[bool]]:
     """The attributes of the part's records, and which of them are deleted."""
     path = f"{part.stem}.dbf"
-    _, header, size = np.frombuffer(_part(files, path, 4, 8), "<u4,<u2,<u2")[0]
+    header, size = struct.unpack("<2H", _part(files, path, 8, 4))
     fields, at = [], 1
-    descriptors = _part(files, path, 32, int(header) - 33)
+    descriptors = _part(files, path, 32, header - 33)
     for start in range(0, len(descriptors) // 32 * 32, 32):
         name, width = descriptors[start : start + 11].split(b"\0")[0].decode("ascii"), descriptors[start + 16]
         fields.append((name, at, at + width))
@@ -87,7 +88,7 @@ def _attributes(files: fs.FileSystem, part: Records) -> tuple[list[dict[str, str
     encoding = "latin-1"
     if files.get_file_info(f"{part.stem}.cpg").type == fs.FileType.File:
         encoding = _part(files, f"{part.stem}.cpg", 0, 64).decode("ascii").strip()
-    data = _part(files, path, int(header) + part.first * int(size), part.count * int(size))
+    data = _part(files, path, header + part.first * size, part.count * size)
     rows = [data[i * size : (i + 1) * size] for i in range(part.count)]
     return [{name: row[a:b].decode(encoding).rstrip(" \0") for name, a, b in fields} for row in rows], [row[:1] == b"*" for row in rows]
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import struct
 import tempfile
 
 import pytest
+from pyarrow import fs
 
 from loadscope.sources.geojson import read_boundary_layer, read_layer_features
-from loadscope.sources.shapefile import srid_of
+from loadscope.sources.shapefile import Records, _attributes, srid_of
 
 
 @pytest.mark.parametrize(
@@ -54,3 +56,14 @@ def test_geojson_features_of_several_polygons(spark):
         file.write(json.dumps(feature) + "\n")
     with pytest.raises(Exception, match="not a polygon"):
         read_boundary_layer(spark, folder).collect()
+
+
+def test_attributes_beyond_the_first_64_kilobytes(tmp_path):
+    # Made-up attribute file: 400 records of 255 bytes.
+    field = struct.pack("<11sc4xBB14x", b"name", b"C", 254, 0)
+    header = struct.pack("<4BIHH20x", 3, 124, 1, 1, 400, 65, 255)
+    records = b"".join(b" " + f"zone {i}".encode().ljust(254) for i in range(400))
+    (tmp_path / "layer.dbf").write_bytes(header + field + b"\r" + records)
+    attributes, deleted = _attributes(fs.LocalFileSystem(), Records(f"{tmp_path}/layer", 100, 300))
+    assert [a["name"] for a in attributes] == [f"zone {i}" for i in range(100, 400)]
+    assert not any(deleted)
