@@ -58,6 +58,22 @@ def test_silhouette_equals_brute_force_for_any_blocking(spark, block_rows):
     np.testing.assert_allclose(got, brute_silhouette(x, labels), atol=1e-9)
 
 
+def test_silhouettes_of_millions_of_days_copy_each_day_a_few_times():
+    assert CL.block_count(100) == 1
+    assert CL.block_count(2_200_000) < 20
+
+
+def test_distance_sums_of_near_and_distant_points():
+    rng = np.random.default_rng(3)
+    x = rng.random((300, 4)) * rng.choice([1, 1e6], (300, 1))
+    y = np.vstack([x[:150], x[150:] * (1 + 1e-9), rng.random((1000, 4))])
+    of_x, of_y = (np.eye(3)[np.arange(len(points)) * 3 // len(points)] for points in (x, y))
+    expected = np.sqrt(((x[:, None] - y[None]) ** 2).sum(axis=2))
+    to_y, to_x = CL._sums_between(x, y, of_x, of_y)
+    np.testing.assert_allclose(to_y, expected @ of_y, rtol=1e-9)
+    np.testing.assert_allclose(to_x, expected.T @ of_x, rtol=1e-9)
+
+
 def test_singleton_cluster_scores_zero(spark):
     df, cols = _points(spark, [(0.0, 0), (1.0, 0), (9.0, 1)])
     got = CL.silhouette_table(df, ["cluster"], features=cols).orderBy("postalcode").toPandas()
