@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from loadscope.operators.readings import by_meter
 from loadscope.plans import context_jobs as cj
 from loadscope.plans import readings_jobs as rj
 
@@ -43,3 +44,10 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_matches(job(spark, folder), folder, sql)
+
+
+def test_large_tables_get_more_partitions(spark):
+    readings = spark.range(4000).withColumnRenamed("id", "meter_id")
+    dealt = by_meter(readings, rows_per_task=20)
+    assert dealt.rdd.getNumPartitions() == 200
+    assert dealt.count() == 4000
