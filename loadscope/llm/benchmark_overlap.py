@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,21 +106,52 @@ def near_words(n_words: Column) -> Column:
     return F.greatest(F.ceil(n_words * NEAR_SHARE), F.least(n_words, F.lit(2))).cast("int")
 
 
-def near_places(doc: np.ndarray, item: np.ndarray, begin: int) -> int:
-    """How many of an item's words stand in a text where they would if it began within ``SLOP`` words of ``begin``."""
-    at = np.arange(begin - SLOP, begin + SLOP + 1)[:, None] + np.arange(len(item))
-    return int(((doc[np.clip(at, 0, len(doc) - 1)] == item) & (at >= 0) & (at < len(doc))).any(axis=0).sum())
+def compare(texts: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Lay items over the words of texts, all of them at once; rows are (key, words of the text, items with the word where each begins).
 
-
-def compare(doc: np.ndarray, item: np.ndarray, begin: int, window: int) -> np.ndarray:
-    """The words of a text inside fully equal windows of an item laid over it from word ``begin``."""
-    low = max(0, -begin)
-    high = max(low, min(len(item), len(doc) - begin))
-    equal = np.zeros(len(item) + 2, np.int8)
-    equal[low + 1 : high + 1] = doc[begin + low : begin + high] == item[low:high]
-    edges = np.flatnonzero(np.diff(equal))
-    runs = [np.arange(a, b) for a, b in zip(edges[::2], edges[1::2], strict=True) if b - a >= min(window, len(item))]
-    return (np.concatenate(runs) if runs else np.zeros(0, np.int64)) + begin
+    A word is hit inside a run of at least ``window`` equal words, or the whole item. Items without such a run are near
+    if enough of their words stand within ``SLOP`` words of their place.
+    """
+    docs, laid = texts.column(1), texts.column(2)
+    text = pc.list_parent_indices(laid).to_numpy()
+    names, begins, items = laid.flatten().flatten()
+    sizes, lengths = (pc.list_value_length(x).to_numpy().astype(np.int64) for x in (docs, items))
+    doc, word = docs.flatten().to_numpy(), items.flatten().to_numpy()
+    first = np.cumsum(sizes) - sizes
+
+    def places(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The item of each word of the chosen items, and where the word would stand in its text."""
+        item = np.repeat(np.flatnonzero(chosen), lengths[chosen])
+        ends = np.cumsum(lengths[chosen])
+        return item, np.arange(len(item)) - np.repeat(ends - lengths[chosen], lengths[chosen]) + begins.to_numpy()[item]
+
+    def equal(words: np.ndarray, item: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return (at >= 0) & (at < sizes[text[item]]) & (doc.take(first[text[item]] + at, mode="clip") == words)
+
+    item, at = places(np.ones(len(lengths), bool))
+    same, other = equal(word, item, at), np.diff(item, prepend=-1, append=-1) != 0
+    opens = np.flatnonzero(same & (other[:-1] | ~np.roll(same, 1)))
+    closes = np.flatnonzero(same & (other[1:] | ~np.roll(same, -1)))
+    full = closes - opens + 1 >= np.minimum(window, lengths[item[opens]])
+    opens, closes = opens[full], closes[full]
+    edges = np.bincount(first[text[item[opens]]] + at[opens], minlength=len(doc) + 1) - np.bincount(first[text[item[closes]]] + at[closes] + 1, minlength=len(doc) + 1)
+    hits = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
+    exact = np.zeros(len(lengths), bool)
+    exact[item[opens]] = True
+
+    words, (item, at) = word[~exact[item]], places(~exact)
+    close = np.zeros(len(item), bool)
+    for shift in range(-SLOP, SLOP + 1):
+        close |= equal(words, item, at + shift)
+    near = exact | (~exact & (np.bincount(item[close], minlength=len(lengths)) >= np.maximum(NEAR_SHARE * lengths, np.minimum(lengths, 2))))
+
+    def lists(chosen: np.ndarray) -> pa.Array:
+        found: list[set[str]] = [set() for _ in range(len(texts))]
+        for row, name in zip(text[chosen].tolist(), names.filter(pa.array(chosen)).to_pylist(), strict=True):
+            found[row].add(name)
+        return pa.array([sorted(x - {None}) for x in found], pa.list_(pa.string()))
+
+    return pa.RecordBatch.from_arrays([texts.column(0), pa.array(hits[first + sizes] - hits[first]), lists(exact), lists(near)], ["key", "n_hit", "items", "near_items"])
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text: str = "text", window: int = WINDOW, proximity: bool = True) -> DataFrame:
@@ -137,13 +169,16 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text:
     index = saved(postings(texts, looked_up.select("term")), "benchmark-postings")
 
     # One exchange by text serves the two steps behind it.
-    lists = index.where("term IS NOT NULL").select("key", "term", F.col("place").alias("at")).join(looked_up, "term").select("key", "item", "n_words", "at", "place", "exact").repartition("key")
-    exact = F.when(F.col("exact"), F.col("place"))
-    begins = lists.groupBy("key", "item", "n_words", (F.col("at") - F.col("place")).alias("begin")).agg(F.min(exact).alias("low"), F.max(exact).alias("high"), F.count("*").alias("n"))
-    around = Window.partitionBy("key", "item").orderBy("begin").rangeBetween(-SLOP, SLOP)
-    enough = (F.sum("n").over(around) >= F.least(near_words(F.col("n_words")), F.lit(NEAR_ANCHORS))) & F.lit(proximity)
-    agree = (F.col("low") < F.col("high")) | ((F.col("n_words") == 1) & F.col("low").isNotNull())
-    begins = begins.withColumn("enough", enough).where(F.col("enough") | agree).select("key", "item", "begin")
+    begin, exact = (F.col("at") - F.col("item_place")).alias("begin"), F.when(F.col("exact"), F.col("item_place")).alias("exact")
+    found = index.where("term IS NOT NULL").select("key", "term", F.col("place").alias("at")).join(looked_up.withColumnRenamed("place", "item_place"), "term")
+    lists = found.select("key", "item", "n_words", begin, exact).repartition("key")
+    # One sort of the postings finds those that agree on a place and those that nearly do.
+    ordered = Window.partitionBy("key", "item").orderBy("begin")
+    around, here = ordered.rangeBetween(-SLOP, SLOP), ordered.rangeBetween(0, 0)
+    enough = (F.count("*").over(around) >= F.least(near_words(F.col("n_words")), F.lit(NEAR_ANCHORS))) & F.lit(proximity)
+    low, high = F.min("exact").over(here), F.max("exact").over(here)
+    agree = (low < high) | ((F.col("n_words") == 1) & low.isNotNull())
+    begins = lists.withColumn("chosen", enough | agree).where("chosen").select("key", "item", "begin").distinct()
     wordings = places.groupBy("item", "item_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda x: x["term"]).alias("words"))
     overlays = saved(begins.join(wordings, "item").groupBy("key").agg(F.collect_list(F.struct("item_id", "begin", "words")).alias("overlays")), "benchmark-overlays")
     candidates = texts.sparkSession.sparkContext.broadcast(filter_array(key_filter(overlays, F.col("key"))))
@@ -157,19 +192,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for key, doc, laid in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
-                words, hit, exact, close = doc.values.to_numpy(), [], set(), set()
-                for one in laid:
-                    item, name, begin = one["words"].values.to_numpy(), one["item_id"].as_py(), one["begin"].as_py()
-                    run = compare(words, item, begin, window)
-                    hit.append(run)
-                    if len(run):
-                        exact.add(name)
-                    elif name not in close and near_places(words, item, begin) >= max(NEAR_SHARE * len(item), min(len(item), 2)):
-                        close.add(name)
-                out.append({"key": key.as_py(), "n_hit": len(np.unique(np.concatenate(hit))), "items": sorted(exact - {None}), "near_items": sorted((exact | close) - {None})})
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("key", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))]))
+            if len(batch):
+                yield compare(batch, window)
 
     suspects = texts.mapInArrow(full_words, "key long, doc array<long>").join(overlays, "key")
     hits = suspects.mapInArrow(check, "key long, n_hit long, items array<string>, near_items array<string>").dropDuplicates(["key"])

@@ -9,6 +9,7 @@ import os
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from loadscope.llm import benchmark_overlap, chat_log, class_model, exact_copies, languages, license_templates, near_copies, page_text, pieces, quality
@@ -78,6 +79,17 @@ def test_benchmark_proximity_when_rare_words_move_or_change(spark):
     assert found == {0: ([], ["1"]), 1: ([], ["1"]), 2: ([], ["1"]), 3: ([], [])}
 
 
+def test_items_are_laid_over_many_texts_at_once():
+    # Numbers stand for words. Items may begin before a text or run over its end.
+    laid = [("full", 2, range(2, 12)), ("changed", 0, [0, 1, 2, 99, 4, 5]), ("moved", -1, [0, 1, 2, 3]), ("other", 3, [50, 51]), (None, 11, [11])]
+    rows = [{"key": k, "doc": list(range(12)), "laid": [{"item_id": i, "begin": b, "words": list(w)} for i, b, w in some]} for k, some in enumerate([laid, laid[1:3], laid[4:]])]
+    schema = pa.schema([("key", pa.int64()), ("doc", pa.list_(pa.int64())), ("laid", pa.list_(pa.struct([("item_id", pa.string()), ("begin", pa.int32()), ("words", pa.list_(pa.int64()))])))])
+    batch = pa.RecordBatch.from_pylist([rows[2], *rows], schema).slice(1)
+    assert [tuple(r.values()) for r in benchmark_overlap.compare(batch, 10).to_pylist()] == [
+        (0, 10, ["full"], ["changed", "full", "moved"]), (1, 0, [], ["changed", "moved"]), (2, 1, [], []),
+    ]
+
+
 def test_license_templates(spark):
     texts = ["Licensed under the Apache License, Version 2.0.", "licensed under the apache license", "Copyright 2020 A. Person. All rights reserved", "CC BY-NC and CC BY"]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate([*texts, None])], "doc_id long, text string")
